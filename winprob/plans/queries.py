@@ -18,8 +18,9 @@ from winprob.functions.columns import season_of
 from winprob.ml.runs import best_run as _best_run
 from winprob.operators import analysis as A
 from winprob.operators.metrics import evaluation_metrics as _metrics
+from winprob.operators.feed import normalize_feed
 from winprob.operators.metrics import grid_auc, regression_metrics
-from winprob.plans import batch
+from winprob.plans import batch, feed
 from winprob.session import fresh_dir, table_path
 from winprob.sources.tables import read_model_runs, read_plays
 
@@ -181,3 +182,63 @@ def best_run(spark: SparkSession, data_dir: str, experiment: str = "wp_forest",
     """The best recorded run of an experiment by one metric."""
     runs = read_model_runs(spark, table_path(data_dir, "model_runs"))
     return _best_run(runs, experiment, metric, higher_is_better)
+
+
+# ------------------------------------------------------------------ live feed
+
+FEED_HOT_GAME = "401899999"
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.load_snapshots(spark, table_path(data_dir, "feed_snapshots"))
+
+
+def feed_team_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home and away team ids and abbreviations of every landed snapshot."""
+    return feed.team_meta(_snapshots(spark, data_dir))
+
+
+def reject_bad_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots that cannot be normalised, written to a side table with the reason."""
+    return feed.reject_bad_snapshots(_snapshots(spark, data_dir), fresh_dir(spark, "rejects"))
+
+
+def feed_plays_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays of every accepted snapshot in order, with cleaned descriptions."""
+    return feed.feed_plays_flat(_snapshots(spark, data_dir))
+
+
+def timeout_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-charged timeouts among feed plays and the team charged."""
+    return feed.timeout_events(_snapshots(spark, data_dir))
+
+
+def timeouts_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's timeouts left before every feed play."""
+    return feed.timeouts_remaining(_snapshots(spark, data_dir))
+
+
+def normalize_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical play rows of every accepted snapshot; rejects go to a side table."""
+    return feed.normalize_feed_job(_snapshots(spark, data_dir), fresh_dir(spark, "rejects"))
+
+
+def timeout_preview_job(spark: SparkSession, data_dir: str,
+                        game_id: str = FEED_HOT_GAME) -> DataFrame:
+    """First 60 plays of one live game with rebuilt timeout counts."""
+    return feed.timeout_preview(_snapshots(spark, data_dir), game_id)
+
+
+def first_seen_feed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First complete version of every feed play across polls."""
+    return feed.first_seen_plays(normalize_feed(_snapshots(spark, data_dir)))
+
+
+def poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll: plays newly scored, skipped as incomplete, and tracked so far."""
+    return feed.poll_summary(_snapshots(spark, data_dir))
+
+
+def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live game's most recent scored play with its win probability."""
+    return feed.latest_prediction(first_seen_feed_plays(spark, data_dir))

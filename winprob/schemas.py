@@ -109,6 +109,7 @@ FEED_PAYLOAD_SCHEMA = _struct(
         ("drives", _struct(("all", T.ArrayType(_FEED_DRIVE)),
                            ("previous", T.ArrayType(_FEED_DRIVE)))),
     )),
+    ("_corrupt_record", S),
 )
 
 # Training-run log: one row per recorded run.
