@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 
 from winprob.session import build_session
@@ -51,41 +52,37 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return round(v, 9) + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v))
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (list, dict, bytes, str)) and v is not None:
-                try:
-                    if pd.isna(v) and not isinstance(v, float):
-                        v = None
-                except (TypeError, ValueError):
-                    pass
-            vals.append(_norm(v))
-        out.append(tuple(vals))
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(spark_df, duck_pdf: pd.DataFrame) -> None:
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]]) -> None:
     """Same columns (by name, in order) and the same multiset of rounded rows."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(duck_pdf.columns), (list(got.columns), list(duck_pdf.columns))
-    a, b = rows_of(got, list(got.columns)), rows_of(duck_pdf, list(duck_pdf.columns))
+    names, rows = expected
+    assert spark_df.columns == names, (spark_df.columns, names)
+    a, b = normalized(spark_df.collect()), normalized(rows)
     assert len(a) == len(b), (len(a), len(b))
     diff = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diff, diff[:5]
+    assert not diff, diff[:3]

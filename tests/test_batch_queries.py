@@ -6,7 +6,7 @@ import pytest
 
 from winprob.plans import queries as Q
 from winprob.plans.reference_sql import ORACLES
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 
 SCALES = ["sf0.01", "odd"]
 
@@ -15,6 +15,6 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
-    expected = duck(folder).execute(ORACLES[name]).df()
+    expected = duck_rows(duck(folder), ORACLES[name])
     got = getattr(Q, name)(spark, folder)
     assert_same_rows(got, expected)

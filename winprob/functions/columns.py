@@ -147,3 +147,31 @@ def timeout_team(description: str | Column) -> Column:
     """Upper-cased team code of a team-charged timeout, else null."""
     code = F.upper(F.regexp_extract(_col(description), TEAM_TIMEOUT_PATTERN, 1))
     return F.when(is_team_timeout(description), F.nullif(code, F.lit("")))
+
+
+# ---------------------------------------------------------------- JSON text
+
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def parse_json(text: str | Column, schema) -> Column:
+    """``from_json`` that also keeps unreadable text in ``_corrupt_record``.
+
+    ``schema`` must contain a string field of that name. Fields of the wrong
+    type become null while the rest of the object is kept.
+    """
+    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def is_json_object(parsed: str | Column, text: str | Column) -> Column:
+    """Whether the text parsed into ``parsed`` is a JSON object at all.
+
+    Only text the parser flagged and that opens like an object is checked a
+    second time, so well-formed rows are read once.
+    """
+    doc = _col(parsed)
+    flagged = doc[CORRUPT_FIELD]
+    return (F.when(doc.isNull(), F.lit(False))
+            .when(flagged.isNull(), F.lit(True))
+            .when(F.ltrim(flagged).startswith("{"), F.json_object_keys(_col(text)).isNotNull())
+            .otherwise(F.lit(False)))

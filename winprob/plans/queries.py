@@ -22,7 +22,11 @@ from winprob.operators.feed import normalize_feed
 from winprob.operators.metrics import grid_auc, regression_metrics
 from winprob.plans import batch, feed
 from winprob.session import fresh_dir, table_path
-from winprob.sources.tables import read_model_runs, read_plays
+from winprob.sources.messages import decode_messages as _decode
+from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
+from winprob.sources.tables import read_messages, read_model_runs, read_plays
+from winprob.streaming import feed as feed_streams
+from winprob.streaming import plays as play_streams
 
 HOT_GAME = "2021_00_MRD_SLT"
 
@@ -242,3 +246,66 @@ def poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live game's most recent scored play with its win probability."""
     return feed.latest_prediction(first_seen_feed_plays(spark, data_dir))
+
+
+# ------------------------------------------------------------------ live play messages
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_messages(spark, table_path(data_dir, "play_messages"))
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live play messages decoded into typed play fields; bad content becomes null."""
+    return _decode(_messages(spark, data_dir))
+
+
+def replay_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete historical plays as keyed JSON messages, landed in replay order."""
+    messages = encode_messages(read_plays(spark, _plays(data_dir)))
+    out = fresh_dir(spark, "replay")
+    publish_messages(messages, out)
+    return spark.read.parquet(out).select("key", "value", "seq")
+
+
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_play_stream(spark, data_dir, file_glob="play_messages.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def score_play_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable, complete play message scored by the stream, as committed."""
+    work = fresh_dir(spark, "play-stream")
+    stream = _message_stream(spark, data_dir)
+    _run(play_streams.score_play_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(play_streams.SCORED_SCHEMA).parquet(f"{work}/out")
+
+
+def first_seen_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest complete record of every play, kept by a stateful stream."""
+    work = fresh_dir(spark, "first-seen-messages")
+    stream = _message_stream(spark, data_dir)
+    _run(play_streams.run_first_seen_messages(stream, f"{work}/out", f"{work}/checkpoint"))
+    return play_streams.read_first_seen_messages(spark, f"{work}/out")
+
+
+def message_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, undecodable, incomplete and scored counts."""
+    work = fresh_dir(spark, "skip-report")
+    stream = _message_stream(spark, data_dir)
+    _run(play_streams.run_skip_report(stream, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select(
+        "partition", "records", "undecodable", "incomplete", "scored")
+
+
+def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed plays scored once each by the snapshot stream, with poll timestamps."""
+    work = fresh_dir(spark, "feed-stream")
+    stream = feed_streams.read_snapshot_stream(spark, data_dir,
+                                               file_glob="feed_snapshots.parquet")
+    _run(feed_streams.run_score_feed_stream(stream, f"{work}/out", f"{work}/rejects",
+                                            f"{work}/latest", f"{work}/checkpoint"))
+    return feed_streams.read_scored_feed(spark, f"{work}/out")

@@ -313,3 +313,81 @@ ORACLES = {
     "save_holdout": SAVE_HOLDOUT_SQL,
     "best_run": BEST_RUN_SQL,
 }
+
+
+def _json_field(name: str, kind: str) -> str:
+    """One play field from the message JSON under the decoding rules."""
+    path = f"'$.{name}'"
+    t = f"json_type(v, {path})"
+    if kind == "text":
+        return (f"CASE WHEN {t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+                f"THEN json_extract_string(v, {path}) END AS {name}")
+    if kind == "int":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(v, {path}) AS INTEGER) END AS {name}")
+    if kind == "long":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(v, {path}) AS BIGINT) END AS {name}")
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string(v, {path}) AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND json_extract_string(v, {path}) IN ('NaN', '+NaN', '-NaN') "
+            f"THEN CAST('NaN' AS DOUBLE) END AS {name}")
+
+
+_MESSAGE_FIELDS = [("game_id", "text"), ("play_id", "long"), ("qtr", "int"), ("time", "text"),
+                   ("total_home_score", "double"), ("total_away_score", "double"),
+                   ("home_team", "text"), ("posteam", "text"), ("down", "int"),
+                   ("ydstogo", "double"), ("yardline_100", "double"),
+                   ("posteam_timeouts_remaining", "int"), ("defteam_timeouts_remaining", "int"),
+                   ("location", "text")]
+
+# Decoded play messages: typed fields, null for absent or wrongly typed values.
+DECODED_CTE = f"""
+texts AS (
+  SELECT "partition", "offset", "timestamp", decode("key") AS kafka_key,
+         decode("value") AS t, coalesce(json_valid(decode("value")), false) AS ok
+  FROM play_messages
+),
+raw AS (
+  SELECT "partition", "offset", "timestamp", kafka_key,
+         CASE WHEN ok THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v,
+         CASE WHEN ok THEN json_type(t) = 'OBJECT' ELSE false END AS decodable
+  FROM texts
+),
+decoded AS (
+  SELECT "partition", "offset", "timestamp", kafka_key,
+         {", ".join(_json_field(n, k) for n, k in _MESSAGE_FIELDS)}, decodable
+  FROM raw
+)"""
+
+DECODE_MESSAGES_SQL = f"""WITH {DECODED_CTE}
+SELECT * EXCLUDE (decodable) FROM decoded"""
+
+MESSAGE_SKIP_REPORT_SQL = rf"""WITH {DECODED_CTE},
+flags AS (
+  SELECT "partition", decodable,
+         decodable AND NOT (game_id IS NOT NULL AND play_id IS NOT NULL AND qtr IS NOT NULL
+           AND "time" IS NOT NULL
+           AND total_home_score IS NOT NULL AND NOT isnan(total_home_score)
+           AND total_away_score IS NOT NULL AND NOT isnan(total_away_score)
+           AND home_team IS NOT NULL AND posteam IS NOT NULL AND down IS NOT NULL
+           AND ydstogo IS NOT NULL AND NOT isnan(ydstogo)
+           AND yardline_100 IS NOT NULL AND NOT isnan(yardline_100)
+           AND posteam_timeouts_remaining IS NOT NULL AND defteam_timeouts_remaining IS NOT NULL
+           AND location IS NOT NULL
+           AND CASE WHEN len(string_split("time", ':')) = 2 THEN
+             TRY_CAST(regexp_extract(string_split("time", ':')[1], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) * 60
+             + TRY_CAST(regexp_extract(string_split("time", ':')[2], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+             END IS NOT NULL) AS incomplete
+  FROM decoded
+)
+SELECT "partition", count(*) AS records,
+       count(*) FILTER (WHERE NOT decodable) AS undecodable,
+       count(*) FILTER (WHERE incomplete) AS incomplete,
+       count(*) - count(*) FILTER (WHERE NOT decodable) - count(*) FILTER (WHERE incomplete)
+         AS scored
+FROM flags GROUP BY "partition"
+"""
+
+ORACLES["decode_messages"] = DECODE_MESSAGES_SQL
+ORACLES["message_skip_report"] = MESSAGE_SKIP_REPORT_SQL

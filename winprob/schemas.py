@@ -74,6 +74,13 @@ FEATURE_COLUMNS = [
     "posteam_is_home", "location",
 ]
 
+FEATURES_SCHEMA = _struct(
+    ("game_id", S), ("play_id", L), ("qtr", I), ("posteam_score", D), ("defteam_score", D),
+    ("score_diff", D), ("down", I), ("ydstogo", D), ("yardline_100", D),
+    ("posteam_timeouts_remaining", I), ("defteam_timeouts_remaining", I),
+    ("time_seconds", I), ("time_seconds_total", I), ("posteam_is_home", B), ("location", S),
+)
+
 # A landed live play topic, in the Kafka record shape.
 MESSAGE_SCHEMA = _struct(
     ("key", T.BinaryType()), ("value", T.BinaryType()), ("topic", S),
@@ -83,6 +90,9 @@ MESSAGE_SCHEMA = _struct(
 
 # JSON body of one play message: the 14 feature inputs.
 MESSAGE_VALUE_SCHEMA = _struct(*[(c, FEATURE_INPUT_TYPES[c]) for c in FEATURE_INPUTS])
+# The same, with a slot for text the JSON reader could not read fully.
+MESSAGE_PARSE_SCHEMA = _struct(*[(c, FEATURE_INPUT_TYPES[c]) for c in FEATURE_INPUTS],
+                               ("_corrupt_record", S))
 
 # Landed live-feed documents, one per game per poll.
 SNAPSHOT_SCHEMA = _struct(
