@@ -20,7 +20,11 @@ from winprob.operators import analysis as A
 from winprob.operators.metrics import evaluation_metrics as _metrics
 from winprob.operators.feed import normalize_feed
 from winprob.operators.metrics import grid_auc, regression_metrics
-from winprob.plans import batch, feed
+from pyspark.ml.functions import vector_to_array
+
+from winprob.ml import models
+from winprob.operators.training import train_test_split
+from winprob.plans import batch, feed, training
 from winprob.session import fresh_dir, table_path
 from winprob.sources.messages import decode_messages as _decode
 from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
@@ -309,3 +313,76 @@ def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(feed_streams.run_score_feed_stream(stream, f"{work}/out", f"{work}/rejects",
                                             f"{work}/latest", f"{work}/checkpoint"))
     return feed_streams.read_scored_feed(spark, f"{work}/out")
+
+
+# ------------------------------------------------------------------ models
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input vectors of the per-play split, categories learnt from training rows."""
+    split = batch.plays_split(spark, _plays(data_dir))
+    encoder = models.fit_encoder(split.filter(~F.col("is_test")))
+    encoded = models.encode(encoder, split)
+    return encoded.select("game_id", "play_id", "is_test", "win",
+                          vector_to_array("features").alias("features"))
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions for every test row of the per-play split."""
+    split = batch.plays_split(spark, _plays(data_dir))
+    return models.predict_test_rows(models.fit_forest(split), split)
+
+
+def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network predictions for every test row of the per-play split."""
+    split = batch.plays_split(spark, _plays(data_dir))
+    return models.predict_test_rows(models.fit_net(split), split)
+
+
+def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest, store model and holdout with a recorded run, report holdout R squared."""
+    return training.train_forest_job(spark, _plays(data_dir), fresh_dir(spark, "runs"))
+
+
+def evaluate_best_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the best recorded run and recompute its holdout R squared and MSE.
+
+    The run store is filled by training the forest on the folder's plays.
+    """
+    store = fresh_dir(spark, "runs")
+    training.train_forest_job(spark, _plays(data_dir), store)
+    return training.evaluate_best_run_job(spark, store)
+
+
+def load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the best recorded run's model and score every feature row with it.
+
+    The run store is filled by training the forest on the folder's plays.
+    """
+    store = fresh_dir(spark, "runs")
+    training.train_forest_job(spark, _plays(data_dir), store)
+    model, _, run_id = training.load_best_model(
+        spark, spark.read.parquet(training.runs_path(store)), "wp_forest")
+    scored = model.score(batch.plays_features(spark, _plays(data_dir)))
+    return scored.select(F.lit(run_id).alias("run_id"), "game_id", "play_id", "win_prob")
+
+
+def _stacked_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_test_split(batch.stacked_training_set(spark, _plays(data_dir), _legacy(data_dir)))
+
+
+def explore_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest on all seasons stacked: accuracy in 20 bins of game time left."""
+    split = _stacked_split(spark, data_dir).persist()
+    model = models.fit_forest(split)
+    test = model.score(split.filter("is_test"), "win_prob")
+    frame = A.prediction_frame(test)
+    return A.accuracy_by_time(frame).select("time_bucket", "plays", "accuracy")
+
+
+def explore_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network on all seasons stacked: log loss, AUC and accuracy on test rows."""
+    split = _stacked_split(spark, data_dir).persist()
+    model = models.fit_net(split)
+    test = model.score(split.filter("is_test"), "win_prob")
+    return _metrics(test).select(F.col("n").alias("n_test"), "log_loss", "auc", "accuracy")
