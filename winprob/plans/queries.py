@@ -23,7 +23,7 @@ from winprob.operators.metrics import grid_auc, regression_metrics
 from pyspark.ml.functions import vector_to_array
 
 from winprob.ml import models
-from winprob.operators.training import train_test_split
+from winprob.operators.training import train_test_split as _split_rows
 from winprob.plans import batch, feed, training
 from winprob.session import fresh_dir, table_path
 from winprob.sources.messages import decode_messages as _decode
@@ -368,7 +368,7 @@ def load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stacked_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_test_split(batch.stacked_training_set(spark, _plays(data_dir), _legacy(data_dir)))
+    return _split_rows(batch.stacked_training_set(spark, _plays(data_dir), _legacy(data_dir)))
 
 
 def explore_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
