@@ -18,7 +18,6 @@ from winprob.functions.columns import season_of
 from winprob.ml.runs import best_run as _best_run
 from winprob.operators import analysis as A
 from winprob.operators.metrics import evaluation_metrics as _metrics
-from winprob.operators.feed import normalize_feed
 from winprob.operators.metrics import grid_auc, regression_metrics
 from pyspark.ml.functions import vector_to_array
 
@@ -228,7 +227,7 @@ def timeouts_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical play rows of every accepted snapshot; rejects go to a side table."""
-    return feed.normalize_feed_job(_snapshots(spark, data_dir), fresh_dir(spark, "rejects"))
+    return feed.normalize_feed_job(_snapshots(spark, data_dir), fresh_dir(spark, "normalized"))
 
 
 def timeout_preview_job(spark: SparkSession, data_dir: str,
@@ -238,8 +237,13 @@ def timeout_preview_job(spark: SparkSession, data_dir: str,
 
 
 def first_seen_feed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First complete version of every feed play across polls."""
-    return feed.first_seen_plays(normalize_feed(_snapshots(spark, data_dir)))
+    """First complete version of every feed play, as the snapshot stream keeps it.
+
+    The stream remembers scored plays across batches and restarts through its
+    committed output (see :mod:`winprob.streaming.feed`).
+    """
+    work = _run_feed_stream(spark, data_dir)
+    return feed_streams.read_scored_feed(spark, f"{work}/out").select(*feed.FIRST_SEEN_COLUMNS)
 
 
 def poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +252,9 @@ def poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live game's most recent scored play with its win probability."""
-    return feed.latest_prediction(first_seen_feed_plays(spark, data_dir))
+    """Each live game's most recent scored play, as the snapshot stream updates it."""
+    work = _run_feed_stream(spark, data_dir)
+    return feed_streams.read_latest(spark, f"{work}/latest")
 
 
 # ------------------------------------------------------------------ live play messages
@@ -305,13 +310,18 @@ def message_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "records", "undecodable", "incomplete", "scored")
 
 
-def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed plays scored once each by the snapshot stream, with poll timestamps."""
+def _run_feed_stream(spark: SparkSession, data_dir: str) -> str:
     work = fresh_dir(spark, "feed-stream")
     stream = feed_streams.read_snapshot_stream(spark, data_dir,
                                                file_glob="feed_snapshots.parquet")
     _run(feed_streams.run_score_feed_stream(stream, f"{work}/out", f"{work}/rejects",
                                             f"{work}/latest", f"{work}/checkpoint"))
+    return work
+
+
+def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed plays scored once each by the snapshot stream, with poll timestamps."""
+    work = _run_feed_stream(spark, data_dir)
     return feed_streams.read_scored_feed(spark, f"{work}/out")
 
 
