@@ -141,7 +141,9 @@ def _binary_rows(df: DataFrame, label: str) -> DataFrame:
     y = F.col(label)
     pair = F.array(F.when(y == 0.5, F.lit(0.0)).otherwise(y),
                    F.when(y == 0.5, F.lit(1.0)).otherwise(y))
-    return df.withColumn("_label", F.explode(pair))
+    # Declaring the label as two-valued spares every fit a scan to count classes.
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return df.withColumn("_label", F.explode(pair).alias("_label", metadata=binary))
 
 
 def fit_net(train: DataFrame, label: str = "win", passes: int = NET_PASSES,
