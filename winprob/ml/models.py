@@ -99,6 +99,10 @@ class WinModel:
             prob = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
         return scored.withColumn(out, prob).select(*rows.columns, out)
 
+    def scorer(self, out: str = "win_prob"):
+        """This model as a ``DataFrame -> DataFrame`` scorer for the streams."""
+        return lambda rows: self.score(rows, out)
+
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
 
