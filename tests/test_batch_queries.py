@@ -1,11 +1,11 @@
-"""Batch queries against their reference SQL, run in DuckDB on the same tables."""
+"""Queries against their expected results stated as SQL, run in DuckDB on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from winprob.plans import queries as Q
-from winprob.plans.reference_sql import ORACLES
+from winprob.plans.expected_sql import ORACLES
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -13,7 +13,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     expected = duck_rows(duck(folder), ORACLES[name])
     got = getattr(Q, name)(spark, folder)

@@ -26,16 +26,16 @@ def test_clock(spark, qtr, clock, seconds, total):
     assert (row.s, row.t) == (seconds, total)
 
 
-@pytest.mark.parametrize("result,home,reference,possession", [
+@pytest.mark.parametrize("result,home,home_ball,possession", [
     (7.0, True, 1.0, 1.0), (7.0, False, 0.0, 0.0), (0.0, True, 0.5, 0.5), (0.0, False, 0.5, 0.5),
     (-7.0, True, 0.0, 0.0), (-7.0, False, 0.0, 1.0),
 ])
-def test_label_modes(spark, result, home, reference, possession):
+def test_label_modes(spark, result, home, home_ball, possession):
     df = spark.createDataFrame([(result, "KC", "KC" if home else "BUF")],
                                "result double, home_team string, posteam string")
-    row = df.select(win_label("result", possession_flag(), "reference").alias("r"),
+    row = df.select(win_label("result", possession_flag(), "home_ball").alias("r"),
                     win_label("result", possession_flag(), "possession").alias("p")).first()
-    assert (row.r, row.p) == (reference, possession)
+    assert (row.r, row.p) == (home_ball, possession)
 
 
 def test_possession_flag_is_case_sensitive(spark):

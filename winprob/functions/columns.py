@@ -47,16 +47,16 @@ def possession_flag(posteam: str | Column = "posteam",
     return F.coalesce(_col(posteam) == _col(home_team), F.lit(False))
 
 
-def win_label(result: str | Column, is_home: str | Column, mode: str = "reference") -> Column:
+def win_label(result: str | Column, is_home: str | Column, mode: str = "home_ball") -> Column:
     """Win label from the final home margin.
 
-    ``reference``: 1 if the home team has the ball and wins, 0.5 for a tie,
+    ``home_ball``: 1 if the home team has the ball and wins, 0.5 for a tie,
     otherwise 0 (so an away team that has the ball and wins is labelled 0).
     ``possession``: 1 if the team with the ball goes on to win, 0.5 for a
     tie, otherwise 0.
     """
     r, home = _col(result), _col(is_home)
-    if mode == "reference":
+    if mode == "home_ball":
         win = (r > 0) & home
     elif mode == "possession":
         win = ((r > 0) & home) | ((r < 0) & ~home)

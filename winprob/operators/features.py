@@ -64,7 +64,7 @@ def build_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def build_labels(df: DataFrame, mode: str = "reference") -> DataFrame:
+def build_labels(df: DataFrame, mode: str = "home_ball") -> DataFrame:
     """Turn play rows into ``(game_id, play_id, win)`` labels.
 
     Plays missing any of the key, either team or the final margin are

@@ -21,20 +21,20 @@ def plays_features(spark: SparkSession, plays_path: str) -> DataFrame:
     return build_features(read_plays(spark, plays_path))
 
 
-def plays_labels(spark: SparkSession, plays_path: str, mode: str = "reference") -> DataFrame:
+def plays_labels(spark: SparkSession, plays_path: str, mode: str = "home_ball") -> DataFrame:
     """Win labels of a play table."""
     return build_labels(read_plays(spark, plays_path), mode)
 
 
 def plays_training_set(spark: SparkSession, plays_path: str,
-                       mode: str = "reference") -> DataFrame:
+                       mode: str = "home_ball") -> DataFrame:
     """Features joined with labels for one play table."""
     return training_set(plays_features(spark, plays_path),
                         plays_labels(spark, plays_path, mode))
 
 
 def plays_split(spark: SparkSession, plays_path: str, by: list[str] | None = None,
-                mode: str = "reference") -> DataFrame:
+                mode: str = "home_ball") -> DataFrame:
     """The training table with a reproducible ``is_test`` flag."""
     return train_test_split(plays_training_set(spark, plays_path, mode), by=by)
 
@@ -45,7 +45,7 @@ def stacked_plays(spark: SparkSession, plays_path: str, legacy_path: str) -> Dat
 
 
 def stacked_training_set(spark: SparkSession, plays_path: str, legacy_path: str,
-                         mode: str = "reference") -> DataFrame:
+                         mode: str = "home_ball") -> DataFrame:
     """Training table over all seasons, counts read back as integers."""
     plays = as_play_inputs(stacked_plays(spark, plays_path, legacy_path))
     return training_set(build_features(plays), build_labels(plays, mode))
@@ -66,7 +66,7 @@ def features_job(spark: SparkSession, plays_path: str, out_path: str) -> DataFra
 
 
 def labels_job(spark: SparkSession, plays_path: str, out_path: str,
-               mode: str = "reference") -> DataFrame:
+               mode: str = "home_ball") -> DataFrame:
     """Materialise the labels table of a play table."""
     return write_table(plays_labels(spark, plays_path, mode), out_path)
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+"""Expected results of the queries, stated as SQL (DuckDB dialect).
 
 Each constant is a complete query over views named after the tables
 (``plays``, ``legacy_plays``, ``model_runs``). The tests run them in DuckDB
@@ -44,7 +44,7 @@ _LABEL_FILTER = """
   WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND posteam IS NOT NULL
     AND home_team IS NOT NULL AND result IS NOT NULL AND NOT isnan(result)"""
 
-# Reference-rule labels: 1 only when the home team has the ball and wins.
+# Home-ball labels: 1 only when the home team has the ball and wins.
 LABELS_CTE = f"""
 labels AS (
   SELECT game_id, play_id,
@@ -285,7 +285,7 @@ FROM (SELECT run_id, finished_at, model_path,
 ORDER BY metric_value DESC NULLS LAST, finished_at DESC NULLS LAST, run_id
 LIMIT 1"""
 
-# Query name -> reference SQL.
+# Query name -> SQL stating its expected result.
 ORACLES = {
     "features_job": FEATURES_SQL,
     "labels_job": LABELS_SQL,
