@@ -4,8 +4,10 @@ Each micro-batch of snapshots is parsed once, rejected documents go to a
 side table, accepted ones become canonical play rows and features, and each
 play is scored the first time a complete version of it appears. The plays
 already scored are the committed output of earlier batches, so the state
-survives restarts with the output itself; every batch overwrites only its
-own ``batch_id`` folder, so a retried batch replaces what it wrote before.
+survives restarts with the output itself. Predictions are stored under
+``game_id=G/batch_id=N``: a batch reads back only the folders of the games
+it holds, and overwrites only its own ``batch_id`` folders, so a retried
+batch replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -16,16 +18,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from winprob.operators import feed as FD
 from winprob.operators.dedup import first_per_key
 from winprob.operators.features import build_features
 from winprob.plans.feed import FIRST_SEEN_COLUMNS
-from winprob.schemas import SNAPSHOT_SCHEMA
+from winprob.schemas import FEATURES_SCHEMA, SNAPSHOT_SCHEMA
 from winprob.streaming.plays import Scorer, fixed_scorer
 
 SCORED_FEED_COLUMNS = [*FIRST_SEEN_COLUMNS, "win_prob", "prediction_timestamp"]
+SCORED_FEED_SCHEMA = T.StructType(
+    [T.StructField("snapshot_id", T.LongType()), T.StructField("play_order", T.IntegerType()),
+     T.StructField("game_id", T.StringType()), T.StructField("play_id", T.StringType())]
+    + [f for f in FEATURES_SCHEMA.fields if f.name not in ("game_id", "play_id")]
+    + [T.StructField("win_prob", T.DoubleType()),
+       T.StructField("prediction_timestamp", T.StringType()),
+       T.StructField("batch_id", T.LongType())])
 KEYS = ["game_id", "play_id"]
 
 
@@ -50,12 +60,21 @@ def _stamp(ts_col: str, spark: SparkSession):
     return F.date_format(F.to_utc_timestamp(F.col(ts_col), zone), "yyyy-MM-dd HH:mm:ss")
 
 
-def _committed(spark: SparkSession, out_path: str) -> DataFrame | None:
-    """Predictions of earlier batches, or None before the first commit."""
+STORED_SCHEMA = T.StructType([
+    T.StructField("game_id", T.StringType()), T.StructField("play_id", T.StringType()),
+    T.StructField("batch_id", T.LongType())])
+
+
+def _committed(spark: SparkSession, out_path: str, games: list[str]) -> DataFrame | None:
+    """Play keys of earlier batches for some games, or None before the first commit.
+
+    Only the ``game_id=...`` folders of those games are listed and read.
+    """
     try:
-        return spark.read.parquet(out_path)
+        stored = spark.read.schema(STORED_SCHEMA).parquet(out_path)
     except AnalysisException:
         return None
+    return stored.filter(F.col("game_id").isin(games))
 
 
 def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
@@ -74,23 +93,27 @@ def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
         feats = build_features(rows, keep=["snapshot_id", "play_order", "polled_at"])
         first = first_per_key(feats, KEYS, ["snapshot_id", "play_order"])
 
-        committed = _committed(spark, out_path)
+        # Games polled in one trigger interval: a short list, read on the driver.
+        games = [r[0] for r in FD.accepted(checked).select("game_id").distinct().collect()]
+        committed = _committed(spark, out_path, games)
         if committed is not None:
-            games = first.select("game_id").distinct()
-            seen = (committed.filter(F.col("batch_id") < batch_id)
-                    .select(*KEYS)
-                    .join(games, "game_id", "left_semi"))
+            seen = committed.filter(F.col("batch_id") < batch_id).select(*KEYS)
             first = first.join(seen, KEYS, "left_anti")
 
-        scored = scorer(first).withColumn("prediction_timestamp", _stamp("polled_at", spark))
-        target = os.path.join(out_path, part)
-        scored.select(*SCORED_FEED_COLUMNS).write.mode("overwrite").parquet(target)
-
-        written = spark.read.parquet(target)
-        latest = written.groupBy("game_id").agg(F.max_by(
-            F.struct("play_id", "qtr", "time_seconds", "win_prob", "snapshot_id", "play_order"),
-            F.struct("snapshot_id", "play_order")).alias("_last")).select("game_id", "_last.*")
-        latest.write.mode("overwrite").parquet(os.path.join(latest_path, part))
+        scored = (scorer(first).withColumn("prediction_timestamp", _stamp("polled_at", spark))
+                  .select(*SCORED_FEED_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
+        scored.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("game_id", "batch_id").parquet(out_path))
+            written = scored.drop("batch_id")
+            latest = written.groupBy("game_id").agg(F.max_by(
+                F.struct("play_id", "qtr", "time_seconds", "win_prob", "snapshot_id",
+                         "play_order"),
+                F.struct("snapshot_id", "play_order")).alias("_last")).select("game_id", "_last.*")
+            latest.write.mode("overwrite").parquet(os.path.join(latest_path, part))
+        finally:
+            scored.unpersist()
     finally:
         checked.unpersist()
 
@@ -117,7 +140,7 @@ def run_score_feed_stream(stream: DataFrame, out_path: str, rejects_path: str,
 
 def read_scored_feed(spark: SparkSession, out_path: str) -> DataFrame:
     """All predictions the feed stream has committed."""
-    return spark.read.parquet(out_path).select(*SCORED_FEED_COLUMNS)
+    return spark.read.schema(SCORED_FEED_SCHEMA).parquet(out_path).select(*SCORED_FEED_COLUMNS)
 
 
 def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
