@@ -1,7 +1,8 @@
 """Scoring plays from landed live-feed snapshots as they arrive.
 
-Each micro-batch of snapshots is parsed once, rejected documents go to a
-side table, accepted ones become canonical play rows and features, and each
+Each micro-batch of snapshots is parsed once (rejected documents become
+marker rows among the flat play rows, which alone are cached), rejected
+documents go to a side table, accepted ones become canonical play rows and features, and each
 play is scored the first time a complete version of it appears. The plays
 already scored are the committed output of earlier batches, so the state
 survives restarts with the output itself. Predictions are stored under
@@ -82,19 +83,24 @@ def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
                          scorer: Scorer = fixed_scorer) -> None:
     """Process one micro-batch of snapshots (see module docs)."""
     spark = batch.sparkSession
-    checked = FD.checked_snapshots(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # One parse: rejected snapshots become single marker rows among the plays,
+    # and only these flat rows are cached for the steps below.
+    rows = FD.canonical_plays(
+        FD.with_timeouts_remaining(FD.with_timeout_events(
+            FD.explode_plays(FD.checked_snapshots(batch), keep_rejected=True))),
+        extra=["polled_at", "reject_reason"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         part = f"batch_id={batch_id}"
-        FD.rejected(checked).write.mode("overwrite").parquet(os.path.join(rejects_path, part))
+        (rows.filter(F.col("reject_reason").isNotNull())
+         .select("snapshot_id", "game_id", "polled_at", "reject_reason")
+         .write.mode("overwrite").parquet(os.path.join(rejects_path, part)))
 
-        rows = FD.canonical_plays(
-            FD.with_timeouts_remaining(FD.with_timeout_events(
-                FD.explode_plays(FD.accepted(checked)))), extra=["polled_at"])
-        feats = build_features(rows, keep=["snapshot_id", "play_order", "polled_at"])
+        plays = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        feats = build_features(plays, keep=["snapshot_id", "play_order", "polled_at"])
         first = first_per_key(feats, KEYS, ["snapshot_id", "play_order"])
 
         # Games polled in one trigger interval: a short list, read on the driver.
-        games = [r[0] for r in FD.accepted(checked).select("game_id").distinct().collect()]
+        games = [r[0] for r in plays.select("game_id").distinct().collect()]
         committed = _committed(spark, out_path, games)
         if committed is not None:
             seen = committed.filter(F.col("batch_id") < batch_id).select(*KEYS)
@@ -104,10 +110,12 @@ def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
                   .select(*SCORED_FEED_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
         scored.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # A game's new plays in one batch are at most one game's plays,
+            # so clustering by game gives one file per game folder.
+            (scored.repartition("game_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("game_id", "batch_id").parquet(out_path))
-            written = scored.drop("batch_id")
-            latest = written.groupBy("game_id").agg(F.max_by(
+            latest = scored.groupBy("game_id").agg(F.max_by(
                 F.struct("play_id", "qtr", "time_seconds", "win_prob", "snapshot_id",
                          "play_order"),
                 F.struct("snapshot_id", "play_order")).alias("_last")).select("game_id", "_last.*")
@@ -115,7 +123,7 @@ def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
         finally:
             scored.unpersist()
     finally:
-        checked.unpersist()
+        rows.unpersist()
 
 
 def run_score_feed_stream(stream: DataFrame, out_path: str, rejects_path: str,
