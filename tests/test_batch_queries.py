@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from winprob.plans import queries as Q
-from winprob.plans.expected_sql import ORACLES
+from winprob.plans.expected_feed_sql import FEED_ORACLES
+from winprob.plans.expected_sql import ORACLES as PLAY_ORACLES
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 
 SCALES = ["sf0.01", "odd"]
+ORACLES = {**PLAY_ORACLES, **FEED_ORACLES}
 
 
 @pytest.mark.parametrize("scale", SCALES)

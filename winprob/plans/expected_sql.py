@@ -5,10 +5,16 @@ Each constant is a complete query over views named after the tables
 and compare with the Spark queries of :mod:`winprob.plans.queries`.
 """
 
-# Feature rows: complete inputs and a readable MM:SS clock.
-FEATURES_CTE = r"""
-feature_inputs AS (
-  SELECT game_id, play_id, qtr, "time", total_home_score, total_away_score, home_team,
+def feature_rows_cte(source: str, name: str = "features", extra: list[str] | None = None) -> str:
+    """CTEs ``{name}_inputs`` and ``{name}``: feature rows of a play-shaped table.
+
+    Rows need all 14 inputs present (not NaN) and a readable MM:SS clock;
+    ``extra`` columns of the source are carried first.
+    """
+    carry = "".join(f"{c}, " for c in (extra or []))
+    return rf"""
+{name}_inputs AS (
+  SELECT {carry}game_id, play_id, qtr, "time", total_home_score, total_away_score, home_team,
          posteam, down, ydstogo, yardline_100, posteam_timeouts_remaining,
          defteam_timeouts_remaining, location,
          coalesce(posteam = home_team, false) AS is_home,
@@ -16,7 +22,7 @@ feature_inputs AS (
            TRY_CAST(regexp_extract(string_split("time", ':')[1], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) * 60
            + TRY_CAST(regexp_extract(string_split("time", ':')[2], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
          END AS time_seconds
-  FROM plays
+  FROM {source}
   WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND qtr IS NOT NULL AND "time" IS NOT NULL
     AND total_home_score IS NOT NULL AND NOT isnan(total_home_score)
     AND total_away_score IS NOT NULL AND NOT isnan(total_away_score)
@@ -26,8 +32,8 @@ feature_inputs AS (
     AND posteam_timeouts_remaining IS NOT NULL AND defteam_timeouts_remaining IS NOT NULL
     AND location IS NOT NULL
 ),
-features AS (
-  SELECT game_id, play_id, qtr,
+{name} AS (
+  SELECT {carry}game_id, play_id, qtr,
          CASE WHEN is_home THEN total_home_score ELSE total_away_score END AS posteam_score,
          CASE WHEN is_home THEN total_away_score ELSE total_home_score END AS defteam_score,
          (CASE WHEN is_home THEN total_home_score ELSE total_away_score END)
@@ -36,10 +42,14 @@ features AS (
          time_seconds,
          CAST(greatest(4 - qtr, 0) * 900 + time_seconds AS INTEGER) AS time_seconds_total,
          is_home AS posteam_is_home, location
-  FROM feature_inputs
+  FROM {name}_inputs
   WHERE time_seconds IS NOT NULL
 )"""
 
+
+# Feature rows of the plays table.
+FEATURES_CTE = feature_rows_cte("plays")
+
 _LABEL_FILTER = """
   WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND posteam IS NOT NULL
     AND home_team IS NOT NULL AND result IS NOT NULL AND NOT isnan(result)"""
