@@ -267,3 +267,11 @@ FEED_ORACLES = {
     "latest_prediction": LATEST_PREDICTION_SQL,
     "timeout_preview_job": TIMEOUT_PREVIEW_SQL,
 }
+
+# The feed-scoring stream's final output: first-seen plays, scored and stamped in UTC.
+SCORE_FEED_STREAM_SQL = f"""WITH {FIRST_SEEN_CTE}
+SELECT f.*, greatest(1.0, least(63.0, 32.0 + f.score_diff)) / 64.0 AS win_prob,
+       strftime(timezone('UTC', s.polled_at), '%Y-%m-%d %H:%M:%S') AS prediction_timestamp
+FROM first_seen f JOIN snaps s USING (snapshot_id)"""
+
+FEED_ORACLES["score_feed_stream"] = SCORE_FEED_STREAM_SQL

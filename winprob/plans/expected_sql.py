@@ -401,3 +401,41 @@ FROM flags GROUP BY "partition"
 
 ORACLES["decode_messages"] = DECODE_MESSAGES_SQL
 ORACLES["message_skip_report"] = MESSAGE_SKIP_REPORT_SQL
+
+_STAND_IN = "greatest(1.0, least(63.0, 32.0 + score_diff)) / 64.0"
+
+# The message-scoring stream's final output: decodable, complete records, scored.
+SCORE_PLAY_STREAM_SQL = f"""WITH {DECODED_CTE},
+{feature_rows_cte('decoded', 'msg_features')}
+SELECT *, {_STAND_IN} AS win_prob FROM msg_features"""
+
+# The de-duplicating stream's final output: earliest complete record per play.
+FIRST_SEEN_MESSAGES_SQL = f"""WITH {DECODED_CTE},
+{feature_rows_cte('decoded', 'msg_features', ['"partition"', '"offset"', '"timestamp"'])}
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id, play_id
+                               ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM msg_features) WHERE rn = 1"""
+
+ORACLES["score_play_stream"] = SCORE_PLAY_STREAM_SQL
+ORACLES["first_seen_messages"] = FIRST_SEEN_MESSAGES_SQL
+
+# Model input vectors: 11 numbers, then one slot per category seen in training rows.
+ENCODE_FEATURES_SQL = f"""WITH {SPLIT_CTE},
+cats AS (
+  SELECT list_sort(list(DISTINCT posteam_is_home)) AS homes,
+         list_sort(list(DISTINCT location)) AS places
+  FROM split WHERE NOT is_test
+)
+SELECT game_id, play_id, is_test, win,
+       list_concat(
+         [CAST(qtr AS DOUBLE), posteam_score, defteam_score, score_diff, CAST(down AS DOUBLE),
+          ydstogo, yardline_100, CAST(posteam_timeouts_remaining AS DOUBLE),
+          CAST(defteam_timeouts_remaining AS DOUBLE), CAST(time_seconds AS DOUBLE),
+          CAST(time_seconds_total AS DOUBLE)],
+         list_transform(homes, lambda c: CASE WHEN c = posteam_is_home THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform(places, lambda c: CASE WHEN c = location THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END))
+         AS features
+FROM split, cats"""
+
+ORACLES["encode_features"] = ENCODE_FEATURES_SQL
