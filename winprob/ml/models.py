@@ -119,9 +119,9 @@ def fit_forest(train: DataFrame, label: str = "win", num_trees: int = FOREST_TRE
     """Random-forest regressor of the win label on the encoded features.
 
     Every split considers all features; trees are bootstrapped with the seed.
-    Node ids of the training rows are cached between levels (and checkpointed
-    to ``spark.checkpoint.dir`` every 10 levels), so deep trees do not
-    re-route every row from the root on each pass.
+    Node ids of the training rows are cached between levels, so deeper levels
+    do not re-route every row from the root; with the depth capped, their
+    lineage stays short and needs no checkpoint.
     """
     rows = stable_layout(_categorical_inputs(_train_rows(train))).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -129,7 +129,7 @@ def fit_forest(train: DataFrame, label: str = "win", num_trees: int = FOREST_TRE
         forest = RandomForestRegressor(
             labelCol=label, featuresCol="features", numTrees=num_trees, seed=seed,
             maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
-            cacheNodeIds=True, checkpointInterval=10)
+            cacheNodeIds=True, checkpointInterval=-1)
         model = Pipeline(stages=[*encoder_stages(), forest]).fit(rows)
     finally:
         rows.unpersist()
