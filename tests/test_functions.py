@@ -88,3 +88,18 @@ def test_json_object_flag(spark, text, is_object):
     df = spark.createDataFrame([(text,)], "v string")
     row = df.select(is_json_object(parse_json("v", MESSAGE_PARSE_SCHEMA), "v")).first()
     assert row[0] is is_object
+
+
+def test_metrics_over_no_rows_and_constant_labels(spark):
+    from winprob.operators.metrics import evaluation_metrics
+    empty = spark.createDataFrame([], "win double, win_prob double")
+    row = evaluation_metrics(empty).collect()
+    assert len(row) == 1 and row[0].n == 0 and row[0].auc is None
+    same = spark.createDataFrame([(0.5, 0.5), (0.5, 0.5)], "win double, win_prob double")
+    assert evaluation_metrics(same).first().r2 == 1.0
+    off = spark.createDataFrame([(1.0, 0.75), (1.0, 0.25)], "win double, win_prob double")
+    m = evaluation_metrics(off).first()
+    assert (m.r2, m.auc, m.accuracy) == (0.0, None, 0.5)
+    mixed = spark.createDataFrame([(1.0, 0.75), (0.0, 0.75), (0.0, 0.25), (0.5, 0.9)],
+                                  "win double, win_prob double")
+    assert evaluation_metrics(mixed).first().auc == 0.75
