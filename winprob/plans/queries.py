@@ -383,7 +383,7 @@ def _stacked_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on all seasons stacked: accuracy in 20 bins of game time left."""
-    split = _stacked_split(spark, data_dir).persist()
+    split = _stacked_split(spark, data_dir)
     model = models.fit_forest(split)
     test = model.score(split.filter("is_test"), "win_prob")
     frame = A.prediction_frame(test)
@@ -392,7 +392,7 @@ def explore_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network on all seasons stacked: log loss, AUC and accuracy on test rows."""
-    split = _stacked_split(spark, data_dir).persist()
+    split = _stacked_split(spark, data_dir)
     model = models.fit_net(split)
     test = model.score(split.filter("is_test"), "win_prob")
     return _metrics(test).select(F.col("n").alias("n_test"), "log_loss", "auc", "accuracy")
