@@ -70,7 +70,7 @@ def test_run_store_round_trip(spark):
     runs = spark.read.parquet(training.runs_path(store))
     row = runs.first()
     assert row.run_id == trained.run_id and row.params["n_estimators"] == "20"
-    assert abs(row.metrics["r2"] - trained.r2) < 1e-12
+    assert abs(row.metrics["r2"] - trained.r2) < 1e-12 and trained.r2 > 0
     again = training.evaluate_best_run_job(spark, store).first()
     assert again.run_id == trained.run_id
     assert abs(again.r2 - trained.r2) < 1e-12 and again.n == trained.n_test
@@ -97,3 +97,32 @@ def test_best_run_ordering(spark):
     assert best_run(runs, "exp", "mse", False).first().run_id == "e"
     with pytest.raises(LookupError):
         best_run(runs, "missing")
+
+
+def _stacked_test_rows(spark):
+    from winprob.operators.training import train_test_split
+    folder = data_dir(SCALE)
+    rows = batch.stacked_training_set(spark, table_path(folder, "plays"),
+                                      table_path(folder, "legacy_plays"))
+    return train_test_split(rows).filter("is_test")
+
+
+def test_explore_forest_beats_the_majority_side(spark):
+    from winprob.plans import queries as Q
+    bins = Q.explore_forest_job(spark, data_dir(SCALE)).collect()
+    assert [b.time_bucket for b in sorted(bins)] == list(range(1, 21))
+    test = _stacked_test_rows(spark)
+    n = test.count()
+    assert sum(b.plays for b in bins) == n
+    right = sum(b.plays * b.accuracy for b in bins if b.accuracy is not None)
+    wins = test.filter("win >= 0.5").count()
+    majority = max(wins, n - wins) / n
+    assert right / n >= majority - 0.02
+
+
+def test_explore_network_beats_a_constant(spark):
+    from winprob.plans import queries as Q
+    row = Q.explore_net_job(spark, data_dir(SCALE)).first()
+    assert row.n_test == _stacked_test_rows(spark).count()
+    assert row.log_loss < math.log(2)
+    assert row.auc is None or row.auc > 0.5
