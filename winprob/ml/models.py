@@ -99,6 +99,12 @@ class WinModel:
             prob = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
         return scored.withColumn(out, prob).select(*rows.columns, out)
 
+    def history_table(self, spark) -> DataFrame:
+        """The per-pass validation report as a DataFrame (empty for a forest)."""
+        return spark.createDataFrame(
+            [(h["pass"], h["accuracy"], h["auc"]) for h in self.history],
+            "pass int, accuracy double, auc double")
+
     def scorer(self, out: str = "win_prob"):
         """This model as a ``DataFrame -> DataFrame`` scorer for the streams."""
         return lambda rows: self.score(rows, out)

@@ -344,9 +344,16 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network predictions for every test row of the per-play split."""
+    """Network predictions for every test row of the per-play split.
+
+    The per-pass validation accuracy and AUC are written next to the
+    predictions' work folder as a small side table.
+    """
     split = batch.plays_split(spark, _plays(data_dir))
-    return models.predict_test_rows(models.fit_net(split), split)
+    model = models.fit_net(split)
+    model.history_table(spark).coalesce(1).write.mode("overwrite").parquet(
+        fresh_dir(spark, "net-validation"))
+    return models.predict_test_rows(model, split)
 
 
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
