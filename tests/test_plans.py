@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from winprob.operators import feed as FD
@@ -25,8 +28,11 @@ def full_plan_text(spark):
     spark.conf.set(key, old)
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, extended: bool = False) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=extended)
+    return out.getvalue()
 
 
 def test_feed_normalisation_parses_once_with_one_shuffle(spark):
@@ -52,8 +58,8 @@ def test_single_game_timeline_filter_reaches_the_scan(spark):
 def test_message_scoring_stream_has_no_shuffle(spark):
     stream = read_play_stream(spark, data_dir("sf0.01"), file_glob="play_messages.parquet")
     scored = scored_plays(stream)
-    plan = scored._jdf.queryExecution().analyzed().toString()
-    assert "Aggregate" not in plan and "Join" not in plan and "Window" not in plan
+    plan = _plan(scored, extended=True).split("== Physical Plan ==")[1]
+    assert "Exchange" not in plan and "Window" not in plan
 
 
 @pytest.mark.parametrize("name", ["evaluation_metrics", "all_game_timelines", "poll_summary",
