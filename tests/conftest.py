@@ -21,7 +21,10 @@ def data_root() -> str:
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return folder
 
 
 @pytest.fixture(scope="session")
