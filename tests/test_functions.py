@@ -103,3 +103,15 @@ def test_metrics_over_no_rows_and_constant_labels(spark):
     mixed = spark.createDataFrame([(1.0, 0.75), (0.0, 0.75), (0.0, 0.25), (0.5, 0.9)],
                                   "win double, win_prob double")
     assert evaluation_metrics(mixed).first().auc == 0.75
+
+
+def test_accuracy_by_time_lists_every_bucket(spark):
+    from winprob.operators.analysis import accuracy_by_time
+    empty = spark.createDataFrame([], "time_seconds_total int, correct int")
+    rows = accuracy_by_time(empty).collect()
+    assert [r.time_bucket for r in rows] == list(range(1, 21))
+    assert all(r.plays == 0 and r.accuracy is None for r in rows)
+    some = spark.createDataFrame([(0, 1), (3600, 0), (3600, 1)], "time_seconds_total int, correct int")
+    rows = {r.time_bucket: r for r in accuracy_by_time(some).collect()}
+    assert (rows[1].plays, rows[1].accuracy, rows[20].plays, rows[20].accuracy) == (1, 1.0, 2, 0.5)
+    assert (rows[2].bucket_lo, rows[2].bucket_hi, rows[2].plays) == (180.0, 360.0, 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winprob.functions.columns import (all_present, fixed_win_prob, home_win_probability,
@@ -64,23 +64,41 @@ def time_buckets(df: DataFrame, column: str = "time_seconds_total", n: int = N_T
 
 def accuracy_by_time(frame: DataFrame, n: int = N_TIME_BUCKETS,
                      column: str = "time_seconds_total") -> DataFrame:
-    """Plays and mean correctness per time bucket; every bucket 1..n appears."""
-    lo, hi = value_range(frame, column)
-    spark = frame.sparkSession
-    bins = spark.range(1, n + 1).select(F.col("id").cast("int").alias("time_bucket"))
-    if lo is None:
-        return bins.select("time_bucket", F.lit(None).cast("double").alias("bucket_lo"),
-                           F.lit(None).cast("double").alias("bucket_hi"),
-                           F.lit(0).cast("long").alias("plays"),
-                           F.lit(None).cast("double").alias("accuracy"))
-    stats = (time_buckets(frame, column, n, (lo, hi))
+    """Plays and mean correctness per time bucket; every bucket 1..n appears.
+
+    The input is read once: rows are first counted per distinct seconds-left
+    value (a table of at most a few thousand rows, since clocks are bounded),
+    and the range, the buckets and their accuracy all come from that table.
+    """
+    x = F.col(column)
+    per_second = frame.groupBy(x.alias("_x")).agg(
+        F.count(F.lit(1)).alias("_plays"), F.sum("correct").alias("_right"))
+    everything = Window.partitionBy()
+    lo, hi = F.min("_x").over(everything), F.max("_x").over(everything)
+    width = (hi - lo).cast("double")
+    bucket = F.when(hi == lo, F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.ceil(n * (F.col("_x") - lo) / width))).cast("int")
+    stats = (per_second.select("_plays", "_right", bucket.alias("time_bucket"),
+                               lo.cast("double").alias("_lo"), width.alias("_w"))
              .groupBy("time_bucket")
-             .agg(F.count(F.lit(1)).alias("plays"), F.avg("correct").alias("accuracy")))
-    b_lo, b_hi = _bucket_bounds(F.col("time_bucket"), lo, hi, n)
-    return (bins.join(F.broadcast(stats), "time_bucket", "left")
-            .select("time_bucket", b_lo.alias("bucket_lo"), b_hi.alias("bucket_hi"),
-                    F.coalesce("plays", F.lit(0)).cast("long").alias("plays"), "accuracy")
-            .orderBy("time_bucket"))
+             .agg(F.sum("_plays").alias("plays"), (F.sum("_right") / F.sum("_plays"))
+                  .alias("accuracy"), F.first("_lo").alias("_lo"), F.first("_w").alias("_w")))
+    # At most n bucket rows: gathered into one row with the range, the n
+    # buckets are generated from it, so every bucket appears (with its
+    # bounds) even when no row falls in it, and the input is read once.
+    one = stats.agg(F.collect_list(F.struct("time_bucket", "plays", "accuracy")).alias("_s"),
+                    F.first("_lo", ignorenulls=True).alias("lo"),
+                    F.first("_w", ignorenulls=True).alias("w"))
+    rows = one.select(F.explode(F.sequence(F.lit(1), F.lit(n))).alias("time_bucket"),
+                      "lo", "w", "_s")
+    b = F.col("time_bucket")
+    hit = F.try_element_at(F.filter("_s", lambda e: e["time_bucket"] == b), F.lit(1))
+    return rows.select(
+        "time_bucket",
+        (F.col("lo") + (b - 1) * F.col("w") / n).alias("bucket_lo"),
+        (F.col("lo") + b * F.col("w") / n).alias("bucket_hi"),
+        F.coalesce(hit["plays"], F.lit(0)).cast("long").alias("plays"),
+        hit["accuracy"].alias("accuracy"))
 
 
 def game_timelines(df: DataFrame, prob: str = "win_prob") -> DataFrame:
