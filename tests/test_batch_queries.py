@@ -7,6 +7,7 @@ import pytest
 from winprob.plans import queries as Q
 from winprob.plans.expected_feed_sql import FEED_ORACLES
 from winprob.plans.expected_sql import ORACLES as PLAY_ORACLES
+from winprob.plans.expected_sql import TRAINING_SET_CTE
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -20,3 +21,15 @@ def test_query_matches_expected_sql(spark, name, scale):
     expected = duck_rows(duck(folder), ORACLES[name])
     got = getattr(Q, name)(spark, folder)
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_grid_auc_within_tolerance_of_exact(spark, scale):
+    folder = data_dir(scale)
+    approx = Q.approx_auc(spark, folder).first()
+    exact = Q.evaluation_metrics(spark, folder).first()
+    decided = duck(folder).execute(
+        f"WITH {TRAINING_SET_CTE} SELECT count(*) FROM training_set WHERE win <> 0.5"
+    ).fetchone()[0]
+    assert approx.n == decided
+    assert abs(approx.auc - exact.auc) <= 0.01

@@ -115,3 +115,13 @@ def test_accuracy_by_time_lists_every_bucket(spark):
     rows = {r.time_bucket: r for r in accuracy_by_time(some).collect()}
     assert (rows[1].plays, rows[1].accuracy, rows[20].plays, rows[20].accuracy) == (1, 1.0, 2, 0.5)
     assert (rows[2].bucket_lo, rows[2].bucket_hi, rows[2].plays) == (180.0, 360.0, 0)
+
+
+def test_grid_auc_is_close_to_exact(spark):
+    from winprob.operators.metrics import evaluation_metrics, grid_auc
+    rows = [(float(i % 2), (i * 37 % 101) / 100.0) for i in range(400)] + [(0.5, 0.3)]
+    df = spark.createDataFrame(rows, "win double, win_prob double")
+    approx = grid_auc(df).first()
+    exact = evaluation_metrics(df).first().auc
+    assert approx.n == 400 and abs(approx.auc - exact) < 0.01
+    assert grid_auc(spark.createDataFrame([], "win double, win_prob double")).first().n == 0
