@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from winprob.functions.columns import (clock_seconds, game_seconds, home_win_probability,
@@ -125,3 +127,31 @@ def test_grid_auc_is_close_to_exact(spark):
     exact = evaluation_metrics(df).first().auc
     assert approx.n == 400 and abs(approx.auc - exact) < 0.01
     assert grid_auc(spark.createDataFrame([], "win double, win_prob double")).first().n == 0
+
+
+def _clock_rule(text):
+    """The clock rule in plain Python: two ':'-separated integers, 60 * m + s."""
+    import re
+    if text is None:
+        return None
+    parts = text.split(":")
+    if len(parts) != 2:
+        return None
+    nums = []
+    for part in parts:
+        m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", part)
+        if not m:
+            return None
+        nums.append(int(m.group(1)))
+    return 60 * nums[0] + nums[1]
+
+
+CLOCK_TEXT = st.text(alphabet=list("0123456789::+- \t.ab") + ["\u00a0", "\u2003"], max_size=9)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(CLOCK_TEXT, min_size=1, max_size=40))
+def test_clock_rule_matches_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "time string")
+    got = [r[0] for r in df.select(clock_seconds("time")).collect()]
+    assert got == [_clock_rule(t) for t in texts]
