@@ -82,7 +82,7 @@ def test_skip_report_counts_every_record(spark, scratch):
     out, ck = os.path.join(scratch, "skips", "out"), os.path.join(scratch, "skips", "ck")
     stream = read_play_stream(spark, folder, max_files_per_trigger=1)
     play_streams.run_skip_report(stream, out, ck).awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    rows = play_streams.read_skip_report(spark, out).collect()
     total = read_messages(spark, table_path(data_dir(SCALE), "play_messages")).count()
     assert sum(r.records for r in rows) == total
     assert all(r.scored == r.records - r.undecodable - r.incomplete for r in rows)

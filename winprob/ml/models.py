@@ -110,7 +110,8 @@ class WinModel:
         return lambda rows: self.score(rows, out)
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """Store the fitted pipeline in a new folder (an existing one is kept)."""
+        self.pipeline.write().save(path)
 
     @staticmethod
     def load(path: str) -> "WinModel":

@@ -51,9 +51,14 @@ def stacked_training_set(spark: SparkSession, plays_path: str, legacy_path: str,
     return training_set(build_features(plays), build_labels(plays, mode))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table, replacing earlier output, and return it read back."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                replace: bool = True) -> DataFrame:
+    """Write a table and return it read back.
+
+    The feature and label jobs own their output table and replace it on each
+    run (``replace``); with ``replace=False`` an existing table is an error.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -82,6 +87,6 @@ def save_holdout(split: DataFrame, run_id: str, out_path: str | None = None) ->
     if out_path is None:
         return rows
     target = f"{out_path}/run_id={run_id}"
-    rows.drop("run_id").write.mode("overwrite").parquet(target)
+    rows.drop("run_id").write.mode("errorifexists").parquet(target)
     stored = rows.sparkSession.read.parquet(target)
     return stored.select(F.lit(run_id).alias("run_id"), *stored.columns)

@@ -306,8 +306,7 @@ def message_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "skip-report")
     stream = _message_stream(spark, data_dir)
     _run(play_streams.run_skip_report(stream, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select(
-        "partition", "records", "undecodable", "incomplete", "scored")
+    return play_streams.read_skip_report(spark, f"{work}/out")
 
 
 def _run_feed_stream(spark: SparkSession, data_dir: str) -> str:
@@ -351,7 +350,7 @@ def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = batch.plays_split(spark, _plays(data_dir))
     model = models.fit_net(split)
-    model.history_table(spark).coalesce(1).write.mode("overwrite").parquet(
+    model.history_table(spark).coalesce(1).write.parquet(
         fresh_dir(spark, "net-validation"))
     return models.predict_test_rows(model, split)
 

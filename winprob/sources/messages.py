@@ -117,7 +117,7 @@ def publish_messages(messages: DataFrame, path: str | None = None,
 
     In a folder, files are range-partitioned on ``seq`` and sorted within,
     so reading files in name order replays every game in order while one
-    long game still spreads over several files.
+    long game still spreads over several files. The folder must be new.
     """
     if kafka_servers:
         (messages.select("key", "value").write.format("kafka")
@@ -125,5 +125,5 @@ def publish_messages(messages: DataFrame, path: str | None = None,
         return
     n = partitions or messages.sparkSession.sparkContext.defaultParallelism
     (messages.repartitionByRange(n, "seq").sortWithinPartitions("seq")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 

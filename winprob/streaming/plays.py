@@ -135,11 +135,21 @@ def run_skip_report(stream: DataFrame, out_path: str, checkpoint: str,
     """Keep the per-partition monitoring counts current in a small table.
 
     The counts are a streaming aggregate (one row per topic partition, so
-    the complete result stays tiny); each batch rewrites the table.
+    the complete result stays tiny). Each batch writes the whole table to its
+    own ``batch_id=N`` folder (a retry replaces only that folder); the latest
+    batch holds the current counts (see :func:`read_skip_report`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = skip_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
+
+
+def read_skip_report(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current per-partition counts: the table written by the latest batch."""
+    tables = spark.read.parquet(out_path)
+    latest = tables.agg(F.max("batch_id").alias("batch_id"))
+    return (tables.join(latest, "batch_id", "left_semi")
+            .select("partition", "records", "undecodable", "incomplete", "scored"))
