@@ -81,6 +81,7 @@ def test_split_ignores_partitioning_and_keeps_keys_together(spark):
     assert {r.sides for r in by_game.collect()} == {1}
 
 
+# Made-up message texts, some deliberately broken, for the JSON-object check.
 @pytest.mark.parametrize("text,is_object", [
     ('{"a": 1}', True), ("{}", True), ('{"down": "2"}', True), ("[1, 2]", False),
     ('"x"', False), ("", False), (None, False), ('{"game_id": "g", "play_id": 1', False),
@@ -93,6 +94,7 @@ def test_json_object_flag(spark, text, is_object):
 
 
 def test_metrics_over_no_rows_and_constant_labels(spark):
+    # Made-up labels and predictions chosen so every metric is known exactly.
     from winprob.operators.metrics import evaluation_metrics
     empty = spark.createDataFrame([], "win double, win_prob double")
     row = evaluation_metrics(empty).collect()
