@@ -103,9 +103,13 @@ def _land_snapshots(spark, scratch, name, pieces=3):
     return folder
 
 
-def test_score_feed_stream_scores_each_play_once(spark, scratch):
-    folder = _land_snapshots(spark, scratch, "feed")
-    base = os.path.join(scratch, "feed")
+@pytest.mark.parametrize("listed_games", [1000, 1])
+def test_score_feed_stream_scores_each_play_once(spark, scratch, monkeypatch, listed_games):
+    # A limit of one game forces the join path used for large backfill batches.
+    monkeypatch.setattr(feed_streams, "MAX_LISTED_GAMES", listed_games)
+    name = f"feed{listed_games}"
+    folder = _land_snapshots(spark, scratch, name)
+    base = os.path.join(scratch, name)
     for _ in range(2):
         stream = feed_streams.read_snapshot_stream(spark, folder, max_files_per_trigger=1)
         feed_streams.run_score_feed_stream(

@@ -66,16 +66,26 @@ STORED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType())])
 
 
-def _committed(spark: SparkSession, out_path: str, games: list[str]) -> DataFrame | None:
-    """Play keys of earlier batches for some games, or None before the first commit.
+# Above this many games in one batch (a backfill), the committed output is
+# matched by a join instead of a list of game folders built on the driver.
+MAX_LISTED_GAMES = 1000
 
-    Only the ``game_id=...`` folders of those games are listed and read.
+
+def _committed(spark: SparkSession, out_path: str, games: DataFrame) -> DataFrame | None:
+    """Play keys of earlier batches for the batch's games, or None before the first commit.
+
+    For a live batch (a few games) only those ``game_id=...`` folders are
+    listed and read; for a large backfill batch the games are matched by a
+    semi-join, so the driver never holds an unbounded list.
     """
     try:
         stored = spark.read.schema(STORED_SCHEMA).parquet(out_path)
     except AnalysisException:
         return None
-    return stored.filter(F.col("game_id").isin(games))
+    listed = [r[0] for r in games.limit(MAX_LISTED_GAMES + 1).collect()]
+    if len(listed) <= MAX_LISTED_GAMES:
+        return stored.filter(F.col("game_id").isin(listed))
+    return stored.join(games, "game_id", "left_semi")
 
 
 def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
@@ -99,9 +109,7 @@ def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
         feats = build_features(plays, keep=["snapshot_id", "play_order", "polled_at"])
         first = first_per_key(feats, KEYS, ["snapshot_id", "play_order"])
 
-        # Games polled in one trigger interval: a short list, read on the driver.
-        games = [r[0] for r in plays.select("game_id").distinct().collect()]
-        committed = _committed(spark, out_path, games)
+        committed = _committed(spark, out_path, plays.select("game_id").distinct())
         if committed is not None:
             seen = committed.filter(F.col("batch_id") < batch_id).select(*KEYS)
             first = first.join(seen, KEYS, "left_anti")
