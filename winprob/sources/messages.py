@@ -63,7 +63,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         *(keep or []))
 
 
-def decodable(messages: DataFrame) -> Column:
+def decodable() -> Column:
     """Whether a record's value is a JSON object (for a frame with ``_msg``)."""
     return is_json_object("_msg", F.col("value").cast("string"))
 
@@ -75,7 +75,7 @@ def decode_with_status(messages: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("kafka_key"),
         *[F.col(f"_msg.{c}").alias(c) for c in FEATURE_INPUTS],
-        decodable(parsed).alias("decodable"))
+        decodable().alias("decodable"))
 
 
 def _wire_value(c: str) -> Column:
