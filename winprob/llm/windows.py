@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20  # text handled at a time; a longer text is a slice of its own
+SLICE_TEXTS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -49,7 +50,7 @@ class _Powers:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of whole texts of about SLICE_BYTES.
+    """Cut a text column into runs of at most SLICE_TEXTS whole texts of about SLICE_BYTES.
 
     Yields (first row, bytes, bounds): text i of the run is
     bytes[bounds[i]:bounds[i + 1]]. Null texts are empty.
@@ -64,7 +65,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + SLICE_TEXTS, len(column))
         yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 
