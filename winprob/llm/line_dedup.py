@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winprob.llm.matching import KeyPacker, PACKED, connected, cuts_for, hash_filter, sharing_pairs
-from winprob.llm.windows import mix, span_hashes, text_slices
+from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_slices
 from winprob.session import fresh_dir, table_path
 
 EDITS = 2
@@ -39,8 +39,8 @@ def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[keep], ends[keep], text[keep], number[keep]
 
 
-def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-    """Arrays of one key per line; lines within EDITS edits have a key in common.
+def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Arrays of one key per line, from the byte sums of their texts; lines within EDITS edits have a key in common.
 
     For each length that a partner of at most this length may have, and each
     of its segments: the substrings at the places that the segment can have
@@ -57,7 +57,7 @@ def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iter
                 at = starts + begin + shift
                 sound = (at >= starts) & (at + end - begin <= ends)
                 at = np.where(sound, at, starts)
-                keys = mix(span_hashes(data, at, at + end - begin) + (other * parts + i).astype(np.uint64))
+                keys = mix(read_hashes(sums, at, at + end - begin) + (other * parts + i).astype(np.uint64))
                 yield np.where(sound, keys, np.uint64(0))
 
 
@@ -100,8 +100,9 @@ def _packed_keys(docs: DataFrame, cuts: int) -> DataFrame:
         for batch in batches:
             for _, data, bounds in text_slices(batch.column(0)):
                 starts, ends, _, _ = line_spans(data, bounds)
-                lines, first = np.unique(span_hashes(data, starts, ends), return_index=True)
-                for keys in segment_keys(data, starts[first], ends[first]):
+                sums = byte_sums(data)
+                lines, first = np.unique(read_hashes(sums, starts, ends), return_index=True)
+                for keys in segment_keys(sums, starts[first], ends[first]):
                     packer.add(keys[keys > 0], lines[keys > 0])
                 if packer.full():
                     yield packer.pack()

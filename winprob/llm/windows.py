@@ -82,12 +82,23 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes in each span, with A-Z read as a-z."""
-    up, down = _Powers.upto(len(data) + 1)
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of the bytes, off which any span's hash can be read."""
+    up, _ = _Powers.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return total
+
+
+def read_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in each span, with A-Z read as a-z."""
+    _, down = _Powers.upto(len(sums))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``read_hashes`` for data that is needed only once."""
+    return read_hashes(byte_sums(data), starts, ends)
 
 
 def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
