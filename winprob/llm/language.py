@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from winprob.llm.windows import text_slices
 from winprob.session import table_path
 
-SAMPLE_ROWS = 4000   # labelled rows that the model is fitted on
-BUCKET_BITS = 13
+SAMPLE_ROWS = 3000   # labelled rows that the model is fitted on
+BUCKET_BITS = 12
 DIMENSIONS = 16
 GRAMS = (2, 3, 4)
 LEAST_SCORE = 0.5    # a calibrated score below this is more often wrong than right
@@ -128,7 +128,10 @@ def learn_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageMod
         return None
     # Rows arrive in no fixed order; sorting makes the fit repeatable.
     got = sorted(zip(sample["lang"].to_pylist(), sample["counts"].to_pylist()))
-    shares = np.array([_shares(np.frombuffer(c, "<u4")) for _, c in got], np.float32)
+    del sample
+    shares = np.empty((len(got), 1 << BUCKET_BITS), np.float32)
+    for row, (_, c) in zip(shares, got):
+        row[:] = _shares(np.frombuffer(c, "<u4"))
     return fit_language_model(shares, [lang for lang, _ in got])
 
 
