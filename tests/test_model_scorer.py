@@ -7,7 +7,7 @@ import tempfile
 
 from winprob.ml import models
 from winprob.plans import batch
-from winprob.session import table_path
+from winprob.session import stream_path, table_path
 from winprob.sources.messages import read_play_stream
 from winprob.streaming import plays as play_streams
 from tests.conftest import data_dir
@@ -20,7 +20,7 @@ def test_stream_scores_with_a_reloaded_model(spark):
     work = tempfile.mkdtemp(prefix="winprob-model-stream-")
     model.save(os.path.join(work, "model"))
     loaded = models.WinModel.load(os.path.join(work, "model"))
-    stream = read_play_stream(spark, folder, file_glob="play_messages.parquet")
+    stream = read_play_stream(spark, stream_path(folder, "play_messages"))
     play_streams.score_play_stream(stream, f"{work}/out", f"{work}/ck",
                                    scorer=loaded.scorer()).awaitTermination()
     got = spark.read.parquet(f"{work}/out")

@@ -9,7 +9,7 @@ import pytest
 
 from winprob.operators import feed as FD
 from winprob.plans import queries as Q
-from winprob.session import table_path
+from winprob.session import stream_path, table_path
 from winprob.sources.messages import read_play_stream
 from winprob.sources.tables import read_snapshots
 from winprob.streaming.plays import scored_plays
@@ -56,7 +56,7 @@ def test_single_game_timeline_filter_reaches_the_scan(spark):
 
 
 def test_message_scoring_stream_has_no_shuffle(spark):
-    stream = read_play_stream(spark, data_dir("sf0.01"), file_glob="play_messages.parquet")
+    stream = read_play_stream(spark, stream_path(data_dir("sf0.01"), "play_messages"))
     scored = scored_plays(stream)
     plan = _plan(scored, extended=True).split("== Physical Plan ==")[1]
     assert "Exchange" not in plan and "Window" not in plan

@@ -14,9 +14,10 @@ from winprob.operators import feed as FD
 from winprob.operators.dedup import first_per_key
 from winprob.operators.features import build_features
 from winprob.plans import feed as feed_jobs
+from winprob.plans import queries as Q
 from winprob.schemas import FEATURE_INPUTS
 from winprob.session import table_path
-from winprob.sources.messages import (decode_messages, encode_messages, publish_messages,
+from winprob.sources.messages import (decode_messages, decode_with_status, encode_messages, publish_messages,
                                       read_play_stream)
 from winprob.sources.tables import read_messages, read_plays, read_snapshots
 from winprob.streaming import feed as feed_streams
@@ -103,11 +104,8 @@ def _land_snapshots(spark, scratch, name, pieces=3):
     return folder
 
 
-@pytest.mark.parametrize("listed_games", [1000, 1])
-def test_score_feed_stream_scores_each_play_once(spark, scratch, monkeypatch, listed_games):
-    # A limit of one game forces the join path used for large backfill batches.
-    monkeypatch.setattr(feed_streams, "MAX_LISTED_GAMES", listed_games)
-    name = f"feed{listed_games}"
+def test_score_feed_stream_scores_each_play_once(spark, scratch):
+    name = "feed"
     folder = _land_snapshots(spark, scratch, name)
     base = os.path.join(scratch, name)
     for _ in range(2):
@@ -166,3 +164,26 @@ def test_replay_messages_round_trip(spark, scratch):
     spans = [by_file[f] for f in sorted(by_file)]
     assert all(s == sorted(s) for s in spans)
     assert all(a[-1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    source, folder = data_dir("sf0.001"), os.path.join(scratch, "folders")
+    for table in ("play_messages", "feed_snapshots"):
+        (spark.read.parquet(table_path(source, table)).repartition(3)
+         .write.parquet(table_path(folder, table)))
+    for query in (Q.score_play_stream, Q.first_seen_messages, Q.message_skip_report,
+                  Q.score_feed_stream, Q.first_seen_feed_plays, Q.latest_prediction):
+        want = normalized(query(spark, source).collect())
+        assert want and normalized(query(spark, folder).collect()) == want, query.__name__
+
+
+def test_fields_of_the_wrong_json_kind_are_null(spark):
+    # Made-up messages, wrong on purpose.
+    texts = ['{"game_id": 7, "time": true, "location": {"a": 1}, "ydstogo": "NaN", "qtr": 2}',
+             '\n{"game_id": "g", "down": "2"}']
+    rows = spark.createDataFrame([(0, i, None, bytearray(t.encode())) for i, t in enumerate(texts)],
+                                 "partition int, offset long, key binary, value binary")
+    rows = rows.withColumn("timestamp", F.current_timestamp())
+    a, b = decode_with_status(rows).orderBy("offset").collect()
+    assert (a.game_id, a.time, a.location, a.ydstogo, a.qtr) == (None, None, None, None, 2)
+    assert (b.game_id, b.down, b.decodable) == ("g", None, True)

@@ -117,9 +117,9 @@ def season_of(game_id: str | Column = "game_id") -> Column:
 
 # ---------------------------------------------------------------- live feed text
 
-# Official timeouts do not count against a team.
+# Called by the officials, so charged to nobody.
 OFFICIAL_TIMEOUT_PATTERN = r"(?iU)^Official Timeout\b"
-# A team-charged timeout, e.g. "Timeout #2 by NYJ at 01:50."; group 1 is the team.
+# Charged to the team whose code is group 1.
 TEAM_TIMEOUT_PATTERN = r"(?iU)^Timeout\s+#\d+\s+by\s+([A-Z]{2,4})\b"
 
 
@@ -173,5 +173,5 @@ def is_json_object(parsed: str | Column, text: str | Column) -> Column:
     flagged = doc[CORRUPT_FIELD]
     return (F.when(doc.isNull(), F.lit(False))
             .when(flagged.isNull(), F.lit(True))
-            .when(F.ltrim(flagged).startswith("{"), F.json_object_keys(_col(text)).isNotNull())
+            .when(F.ltrim(flagged, F.lit(" \t\r\n")).startswith("{"), F.json_object_keys(_col(text)).isNotNull())
             .otherwise(F.lit(False)))

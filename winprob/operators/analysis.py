@@ -178,14 +178,28 @@ def feature_drop_report(plays: DataFrame) -> DataFrame:
 def duplicate_play_keys(plays: DataFrame) -> DataFrame:
     """Play keys with more than one row, and how many distinct versions each has.
 
-    Rows are compared on every column; grouping treats nulls as equal and NaN
-    as equal to NaN. Only rows of repeated keys (found by a key-only count)
-    are grouped on all columns, so the wide shuffle carries a small share of
-    the table; AQE broadcasts the repeated-key list when it turns out small.
+    Rows are compared on every column by a 256-bit digest, in which nulls equal
+    nulls and NaN equals NaN, so only keys and digests are shuffled.
     """
-    repeated = (plays.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-                .filter(F.col("rows") > 1))
-    rows = plays.join(repeated.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
-    versions = (rows.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("versions")))
-    return repeated.join(versions, KEY_COLUMNS).select(*KEY_COLUMNS, "rows", "versions")
+    zero = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if t == "double"
+            else F.col(c) for c, t in plays.dtypes]  # -0.0 equals 0.0
+    row = F.sha2(F.to_json(F.struct(*zero), {"ignoreNullFields": "false"}), 256)
+    return (plays.select(*KEY_COLUMNS, row.alias("_row")).groupBy(*KEY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("versions"))
+            .filter(F.col("rows") > 1))
+
+
+def calibration_by_decile(scored: DataFrame, prob: str = "win_prob") -> DataFrame:
+    """Mean probability and win rate of the rows in each of ten probability bands.
+
+    Band b holds probabilities from (b - 1) / 10 up to but not including
+    b / 10, and band 10 also 1. Every band appears; an empty one has 0 plays
+    and null figures. ``gap`` is how far the predictions exceed the results.
+    """
+    band = F.least(F.lit(10), F.floor(F.col(prob) * 10) + 1).cast("int")
+    rates = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("plays"), F.avg(prob).alias("mean_prob"), F.avg("win").alias("win_rate"))
+    bands = scored.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("band"))
+    return bands.join(rates, "band", "left").select(
+        "band", F.coalesce("plays", F.lit(0)).alias("plays"), "mean_prob", "win_rate",
+        (F.col("mean_prob") - F.col("win_rate")).alias("gap"))

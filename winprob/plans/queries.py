@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from winprob.ml import models
 from winprob.operators.training import train_test_split as _split_rows
 from winprob.plans import batch, feed, training
-from winprob.session import fresh_dir, table_path
+from winprob.session import fresh_dir, stream_path, table_path
 from winprob.sources.messages import decode_messages as _decode
 from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
 from winprob.sources.tables import read_messages, read_model_runs, read_plays
@@ -92,6 +92,32 @@ def metrics_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(scored, by=["season"])
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed win rates in ten probability bands over test rows."""
+    split = batch.plays_split(spark, _plays(data_dir), mode="possession")
+    return A.calibration_by_decile(A.with_fixed_scores(split.where("is_test")))
+
+
+def metrics_by_split_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of a forest under the per-play and the per-game split.
+
+    The stand-in's scores over the same rows show how much of a difference
+    comes from the choice of test rows alone.
+    """
+    rows = None
+    for name, by in (("play", None), ("game", ["game_id"])):
+        split = batch.plays_split(spark, _plays(data_dir), by=by)
+        sizes = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
+        fitted = _metrics(models.predict_test_rows(models.fit_forest(split), split)).select("r2", "log_loss")
+        standin = _metrics(A.with_fixed_scores(split.where("is_test"))).select(
+            F.col("r2").alias("standin_r2"), F.col("log_loss").alias("standin_log_loss"))
+        one = F.lit(name).alias("split")
+        row = (sizes.select(one, "n_train", "n_test").join(fitted.select(one, "*"), "split", "left")
+               .join(standin.select(one, "*"), "split", "left"))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC on decided plays estimated from a 200-threshold grid."""
     return grid_auc(_scored_training_set(spark, data_dir))
@@ -278,7 +304,7 @@ def replay_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_play_stream(spark, data_dir, file_glob="play_messages.parquet")
+    return read_play_stream(spark, stream_path(data_dir, "play_messages"))
 
 
 def _run(query) -> None:
@@ -311,8 +337,7 @@ def message_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_feed_stream(spark: SparkSession, data_dir: str) -> str:
     work = fresh_dir(spark, "feed-stream")
-    stream = feed_streams.read_snapshot_stream(spark, data_dir,
-                                               file_glob="feed_snapshots.parquet")
+    stream = feed_streams.read_snapshot_stream(spark, stream_path(data_dir, "feed_snapshots"))
     _run(feed_streams.run_score_feed_stream(stream, f"{work}/out", f"{work}/rejects",
                                             f"{work}/latest", f"{work}/checkpoint"))
     return work

@@ -51,3 +51,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's location for a file stream.
+
+    File streams take a folder or a pattern. Written as a pattern, the path
+    fits a table stored as one file as well as one stored as a folder of files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from winprob.functions.columns import all_present, is_json_object, parse_json
 from winprob.operators.ranking import rank_rows
@@ -20,13 +21,12 @@ DEFAULT_TOPIC = "live_plays"
 
 def read_play_stream(spark: SparkSession, path: str | None = None,
                      kafka_servers: str | None = None, topic: str = DEFAULT_TOPIC,
-                     max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the play topic from the earliest offset, tolerating data loss.
 
     With ``kafka_servers`` the topic is read from Kafka; otherwise ``path`` is
-    a folder of landed records in the same shape, read as a file stream
-    (``file_glob`` picks which files of the folder belong to the topic).
+    a folder, or a pattern, of landed records in the same shape, read as a
+    file stream.
     """
     if kafka_servers:
         return (spark.readStream.format("kafka")
@@ -36,16 +36,27 @@ def read_play_stream(spark: SparkSession, path: str | None = None,
                 .option("failOnDataLoss", "false")
                 .load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(
-        "_msg", parse_json(F.col("value").cast("string"), MESSAGE_PARSE_SCHEMA))
+    text = F.col("value").cast("string")
+    return messages.withColumn("_msg", parse_json(text, MESSAGE_PARSE_SCHEMA)).withColumn(
+        "_json", F.try_parse_json(text))
+
+
+def _play_field(c: str) -> Column:
+    """A field of the parsed message, null if text stands for a number or the reverse.
+
+    The typed parser reads 123 as the text "123" and "NaN" as a number, so the
+    kind of the JSON value itself decides.
+    """
+    value = F.try_variant_get("_json", f"$.{c}", "variant")
+    is_text = F.schema_of_variant(value) == "STRING"
+    wanted = is_text if FEATURE_INPUT_TYPES[c] == StringType() else ~is_text
+    return F.when(wanted | F.col("_json").isNull(), F.col(f"_msg.{c}")).alias(c)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -59,7 +70,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return _parsed(messages).select(
         "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("kafka_key"),
-        *[F.col(f"_msg.{c}").alias(c) for c in FEATURE_INPUTS],
+        *[_play_field(c) for c in FEATURE_INPUTS],
         *(keep or []))
 
 
@@ -74,7 +85,7 @@ def decode_with_status(messages: DataFrame) -> DataFrame:
     return parsed.select(
         "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("kafka_key"),
-        *[F.col(f"_msg.{c}").alias(c) for c in FEATURE_INPUTS],
+        *[_play_field(c) for c in FEATURE_INPUTS],
         decodable().alias("decodable"))
 
 
@@ -120,6 +131,8 @@ def publish_messages(messages: DataFrame, path: str | None = None,
     long game still spreads over several files. The folder must be new.
     """
     if kafka_servers:
+        if "seq" in messages.columns:  # a game's messages go out in replay order
+            messages = messages.repartition("key").sortWithinPartitions("seq")
         (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
         return

@@ -41,15 +41,9 @@ KEYS = ["game_id", "play_id"]
 
 
 def read_snapshot_stream(spark: SparkSession, path: str,
-                         max_files_per_trigger: int | None = None,
-                         file_glob: str | None = None) -> DataFrame:
-    """Landed snapshot files in a folder as a stream, with the snapshot schema.
-
-    ``file_glob`` picks which files of the folder hold snapshots.
-    """
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed snapshot files as a stream; ``path`` is a folder or a pattern."""
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -66,25 +60,18 @@ STORED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType())])
 
 
-# Above this many games in one batch (a backfill), the committed output is
-# matched by a join instead of a list of game folders built on the driver.
-MAX_LISTED_GAMES = 1000
-
-
 def _committed(spark: SparkSession, out_path: str, games: DataFrame) -> DataFrame | None:
     """Play keys of earlier batches for the batch's games, or None before the first commit.
 
-    For a live batch (a few games) only those ``game_id=...`` folders are
-    listed and read; for a large backfill batch the games are matched by a
-    semi-join, so the driver never holds an unbounded list.
+    The output is partitioned by game, and the join on ``game_id`` lets Spark
+    skip the folders of other games at run time.
     """
     try:
         stored = spark.read.schema(STORED_SCHEMA).parquet(out_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    listed = [r[0] for r in games.limit(MAX_LISTED_GAMES + 1).collect()]
-    if len(listed) <= MAX_LISTED_GAMES:
-        return stored.filter(F.col("game_id").isin(listed))
     return stored.join(games, "game_id", "left_semi")
 
 

@@ -72,18 +72,14 @@ def score_play_stream(stream: DataFrame, out_path: str, checkpoint: str,
                   processing_time).start()
 
 
-def first_seen_message_updates(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+def first_seen_message_updates(stream: DataFrame) -> DataFrame:
     """Stateful: per play key, the earliest complete record seen so far.
 
     Earliest means lowest (timestamp, partition, offset). The aggregate's
     state survives restarts in the checkpoint; in update mode each batch
-    emits only keys whose earliest record changed. Without ``watermark`` the
-    state keeps every key ever seen (exact). With one (e.g. ``"6 hours"``)
-    state older than the watermark is dropped and records arriving later
-    than it are ignored: bounded state, at the price of those late records.
+    emits only keys whose earliest record changed. The state keeps one row
+    for every play ever seen, so that however late a record comes, it counts.
     """
-    if watermark:
-        stream = stream.withWatermark("timestamp", watermark)
     feats = build_features(decode_messages(stream), keep=["partition", "offset", "timestamp"])
     best = F.min_by(F.struct(*FIRST_SEEN_COLUMNS),
                     F.struct("timestamp", "partition", "offset")).alias("_best")
@@ -98,10 +94,10 @@ def _batch_writer(out_path: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_first_seen_messages(stream: DataFrame, out_path: str, checkpoint: str,
-                            available_now: bool = True, processing_time: str | None = None,
-                            watermark: str | None = None) -> StreamingQuery:
+                            available_now: bool = True,
+                            processing_time: str | None = None) -> StreamingQuery:
     """Run the de-duplicating stream, writing each batch's changed keys."""
-    writer = (first_seen_message_updates(stream, watermark).writeStream.outputMode("update")
+    writer = (first_seen_message_updates(stream).writeStream.outputMode("update")
               .foreachBatch(_batch_writer(out_path)))
     return _start(writer, checkpoint, available_now, processing_time).start()
 
