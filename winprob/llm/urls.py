@@ -25,7 +25,7 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 
-_AFTER = F.lit(b"\xff")  # sorts after every continuation of a key
+_AFTER = b"\xff"  # sorts after every continuation of a key
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -62,7 +62,7 @@ def rule_events(rules: DataFrame) -> DataFrame:
               .groupBy("key").agg(F.max_by("around", F.octet_length("outer")).alias("around")))
     opened = rules.select("key", F.lit(0).alias("order"), F.col("rule").alias("holds"))
     closed = rules.join(around, "key", "left").select(
-        F.concat("key", _AFTER).alias("key"), F.lit(0).alias("order"), F.col("around").alias("holds"))
+        F.concat("key", F.lit(_AFTER)).alias("key"), F.lit(0).alias("order"), F.col("around").alias("holds"))
     return opened.unionByName(closed)
 
 
