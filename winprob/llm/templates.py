@@ -22,7 +22,7 @@ from winprob.session import table_path
 
 WINDOW = 5            # words
 COVERED = 0.75        # least share of an item's windows found together
-CONSISTENT = 0.8      # least share of placeholder positions whose values agree
+CONSISTENT = 0.8      # least share of an item's repeated values that are repeated in the passage
 SHIFT = 16            # words that may be missing or added inside a passage
 BLOCK_ITEMS = 10_000  # benchmark items that each pass over the documents looks for
 
@@ -138,14 +138,18 @@ class Items:
 
     def agreement(self, n: int, value: np.ndarray, begin: int, at: np.ndarray,
                   place: np.ndarray) -> tuple[float, bool]:
-        """Share of placeholder positions with consistent values, and whether all words are the item's."""
+        """Share of the item's repeated values that repeat here too, and whether all words are the item's."""
         steps = np.arange(min(WINDOW, len(self.value[n])))
         there, here = (place[:, None] + steps).ravel(), (begin + at[:, None] + steps).ravel()
         there, first = np.unique(there, return_index=True)
         mine, found = self.value[n][there], value[here[first]]
         slot = self.symbol[n][there] <= NAME
         seen: dict[int, int] = {}
-        same = [seen.setdefault(int(a), int(b)) == int(b) for a, b in zip(mine[slot], found[slot])]
+        same = []
+        for a, b in zip(mine[slot].tolist(), found[slot].tolist()):
+            if a in seen:
+                same.append(seen[a] == b)
+            seen.setdefault(a, b)
         return float(np.mean(same)) if same else 1.0, bool((mine == found).all())
 
 
