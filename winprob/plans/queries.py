@@ -108,7 +108,8 @@ def metrics_by_split_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, by in (("play", None), ("game", ["game_id"])):
         split = batch.plays_split(spark, _plays(data_dir), by=by)
         sizes = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
-        fitted = _metrics(models.predict_test_rows(models.fit_forest(split), split)).select("r2", "log_loss")
+        predicted = models.predict_test_rows(models.fit_forest(split), split)
+        fitted = _metrics(predicted.withColumnRenamed("prediction", "win_prob")).select("r2", "log_loss")
         standin = _metrics(A.with_fixed_scores(split.where("is_test"))).select(
             F.col("r2").alias("standin_r2"), F.col("log_loss").alias("standin_log_loss"))
         one = F.lit(name).alias("split")
