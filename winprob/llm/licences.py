@@ -58,7 +58,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r" ?\n ?", " \n "), F.lit(" "))
     text = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
                   SPELLINGS, text)
-    lines = F.transform(F.split(text, "\n"), F.trim)
+    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c )?copyright (c )?(\d|by )|^c \d{4}"))
 
 
