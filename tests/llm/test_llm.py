@@ -57,8 +57,21 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert topk.search(vectors.limit(0), vectors).count() == 0
 
 
+def _star(n: int, first: int) -> list[tuple[int, str]]:
+    """A text and n copies that are each similar to it, but not to one another."""
+    rng = random.Random(4)
+    base = [f"star{i}" for i in range(200)]
+    rows = [(first + n, " ".join(base))]
+    for i in range(n):
+        copy = list(base)
+        for at in range(5 + rng.randrange(30), 200, 40):
+            copy[at] = f"new{i}x{at}"
+        rows.append((first + i, " ".join(copy)))
+    return rows
+
+
 def test_linked_documents_equal_brute_force(spark):
-    rows = _texts(150)
+    rows = _texts(150) + _star(90, 1000)
     sets, holders, common = {}, defaultdict(list), defaultdict(int)
     for d, t in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", t or "")
@@ -117,6 +130,16 @@ def test_repeated_lines_go_near_copies_included(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == dict(rows)
 
 
+def test_lines_of_a_large_group_meet_their_only_near_copy(spark):
+    # All lines share their first and last third; only two of them are near-copies.
+    rng = random.Random(6)
+    middles = ["".join(rng.choices("abcdefghij", k=12)) for _ in range(80)]
+    rows = [(i, f"common start{m}common close") for i, m in enumerate(middles)]
+    rows.append((80, rows[41][1].replace(middles[41], "Z" + middles[41][1:-1] + "Z")))
+    got = line_dedup.remove_repeated_lines(_docs(spark, rows)).where("lines_removed > 0").collect()
+    assert [r.doc_id for r in got] == [80]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     words = {"aa": ["tok", "kotta", "otik", "katto"], "bb": ["selm", "mels", "elmes", "lesem"]}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winprob.llm.matching import KeyPacker, PACKED, connected, cuts_for, hash_filter, sharing_pairs
+from winprob.llm.matching import KeyPacker, PACKED, connected, cuts_for, hash_filter, pairs_across, sharing_pairs
 from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_slices
 from winprob.session import fresh_dir, table_path
 
@@ -134,17 +134,26 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compared(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """The pairs of lines within EDITS edits, stored at ``path``."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = _line_texts(docs, hash_filter(ends, "id"))
+    (pairs.join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("y")), "b")
+     .join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("x")), "a")
+     .select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long").write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
 def line_classes(docs: DataFrame) -> DataFrame:
     """(line, root): the class of every line that has a near-copy, by line hashes."""
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "lines")
     sharing_pairs(_packed_keys(docs, 4 * cuts_for(docs.count()))).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = _line_texts(docs, hash_filter(ends, "id"))
-    (pairs.join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("y")), "b")
-     .join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("x")), "a")
-     .select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long").write.parquet(f"{folder}/links"))
-    return connected(spark.read.parquet(f"{folder}/links")).withColumnRenamed("id", "line")
+    links, hubs = _compared(docs, pairs.select("a", "b"), f"{folder}/links"), pairs.where("hub")
+    if not hubs.isEmpty():
+        pairs_across(hubs, connected(links)).write.parquet(f"{folder}/across")
+        links = links.unionByName(_compared(docs, spark.read.parquet(f"{folder}/across"), f"{folder}/more"))
+    return connected(links).withColumnRenamed("id", "line")
 
 
 def line_places(docs: DataFrame) -> DataFrame:
@@ -185,8 +194,8 @@ def remove_repeated_lines(docs: DataFrame, largest_share: float = 1.0) -> DataFr
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
     cut = F.col("_bytes") <= F.octet_length("text") * largest_share
     return (docs.join(gone, "doc_id", "left")
-            .withColumn("text", F.when(cut, kept).otherwise(F.col("text")))
             .withColumn("lines_removed", F.when(cut, F.size("_gone")).otherwise(0))
+            .withColumn("text", F.when(cut, kept).otherwise(F.col("text")))
             .select(*docs.columns, "lines_removed"))
 
 

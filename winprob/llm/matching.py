@@ -19,7 +19,7 @@ from winprob.session import fresh_dir
 
 HELD_KEYS = 1 << 22    # keys a task holds before it passes them on
 SMALL_GROUP = 32       # owners of one key that are all compared with each other
-HUBS = 4               # owners that a larger group is compared with, by key
+HUBS = 4               # owners that a larger group is first compared with, by key
 PACKED = "cut int, keys binary, owners binary"
 
 
@@ -76,37 +76,56 @@ def _pairs_of_cut(cut: pa.Table) -> pa.Table:
     keys, owners = keys[new], owners[new]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
     sizes = np.diff(np.append(starts, len(keys)))
-    left, right = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    none = np.zeros((0, 3), np.uint64)
+    found = [none]
     small = np.repeat(sizes <= SMALL_GROUP, sizes)
     k, o = keys[small], owners[small]
     for step in range(1, SMALL_GROUP):
         hit = np.flatnonzero(k[step:] == k[:-step]) if len(k) > step else np.zeros(0, np.int64)
         if not len(hit):
             break
-        left.append(o[hit])
-        right.append(o[hit + step])
+        found.append(np.stack([o[hit], o[hit + step], np.zeros(len(hit), np.uint64)], 1))
     for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
         hub = owners[start + int(keys[start]) % HUBS]
         members = owners[start:start + size]
         members = members[members != hub]
-        left.append(np.minimum(members, hub))
-        right.append(np.maximum(members, hub))
-    pairs = np.stack([np.concatenate(left), np.concatenate(right)], 1)
+        found.append(np.stack([np.full(len(members), hub), members, np.ones(len(members), np.uint64)], 1))
+    pairs = np.concatenate(found)
     if len(pairs):
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+        pairs = pairs[np.lexsort(pairs.T[::-1])]
         pairs = pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(1)]]
-    return pa.table([pa.array(pairs[:, 0].copy().view(np.int64)), pa.array(pairs[:, 1].copy().view(np.int64))],
-                    names=["a", "b"])
+    return pa.table([pa.array(pairs[:, 0].copy().view(np.int64)), pa.array(pairs[:, 1].copy().view(np.int64)),
+                     pa.array(pairs[:, 2] > 0)], names=["a", "b", "hub"])
 
 
 def sharing_pairs(packed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of owners with a common key.
+    """Distinct pairs (a, b, hub) of owners with a common key.
 
     All owners of a key are paired if they are few. A key of many owners
-    pairs each of them with one of a few hubs, chosen by the key, so that the
-    number of pairs stays in proportion to the number of keys.
+    pairs each of them (b) with one of a few hubs (a), chosen by the key, so
+    that the number of pairs stays in proportion to the number of keys; hub is
+    true for these. ``pairs_across`` gives the pairs that this leaves out.
     """
-    return packed.groupBy("cut").applyInArrow(_pairs_of_cut, "a long, b long").distinct()
+    return packed.groupBy("cut").applyInArrow(_pairs_of_cut, "a long, b long, hub boolean").distinct()
+
+
+def pairs_across(hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of owners around one hub that no links join yet.
+
+    ``hubs`` has the hub pairs (a, b), ``roots`` the components (id, root)
+    that the links found so far make. Owners that share a key share a hub, so
+    together with ``sharing_pairs`` every pair with a common key is compared or
+    joined already. Groups that have become one component cost nothing here.
+    """
+    members = hubs.select(F.col("a").alias("hub"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    main = (placed.groupBy("hub", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("hub")
+            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+            .where(F.col("parts") > 1))
+    outside = (placed.join(main, "hub").where(F.col("root") != F.col("main"))
+               .select("hub", F.col("id").alias("other"), F.col("root").alias("apart")))
+    return (outside.join(placed, "hub").where(F.col("root") != F.col("apart"))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
 def hash_filter(ids: DataFrame, column: str, bits: int = 23) -> np.ndarray:
