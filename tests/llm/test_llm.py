@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from winprob.llm import (language, licences, likelihood, line_dedup, packing, set_join, sharding,
                          templates, topk, urls)
+from winprob.llm.windows import byte_sums
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "one"), (904, "long word " * 3000)]
@@ -140,6 +141,23 @@ def test_lines_of_a_large_group_meet_their_only_near_copy(spark):
     assert [r.doc_id for r in got] == [80]
 
 
+def test_lines_within_two_edits_share_keys_of_both_kinds():
+    rng = random.Random(8)
+
+    def keys(line: str, kind) -> set[int]:
+        data = np.frombuffer(line.encode(), np.uint8)
+        found = kind(byte_sums(data), np.array([0]), np.array([len(data)]))
+        return set(np.concatenate(list(found)).tolist()) - {0}
+
+    for _ in range(400):
+        line = other = "".join(rng.choices("abc de", k=rng.randint(22, 60)))
+        for _ in range(2):
+            at = rng.randrange(len(other))
+            other = other[:at] + rng.choice(["", "x", "x" + other[at]]) + other[at + 1:]
+        assert keys(line, line_dedup.segment_keys) & keys(other, line_dedup.segment_keys), (line, other)
+        assert keys(line, line_dedup.fine_keys) & keys(other, line_dedup.fine_keys), (line, other)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     words = {"aa": ["tok", "kotta", "otik", "katto"], "bb": ["selm", "mels", "elmes", "lesem"]}

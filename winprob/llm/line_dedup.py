@@ -5,22 +5,27 @@ If a line is cut into EDITS + 1 segments, one of them is left untouched by the
 edits and occurs in the other line, at a place that the two lengths narrow down
 to a few. Lines therefore meet through hashes of segments and of the substrings
 that could match one, and are then compared by a bit-parallel edit distance.
+Where very many lines share a segment, as variants of one passage do, lines cut
+into FINE_PARTS segments meet through all but EDITS of these at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winprob.llm.matching import KeyPacker, PACKED, connected, cuts_for, hash_filter, pairs_across, sharing_pairs
+from winprob.llm.matching import (KeyPacker, PACKED, connected, cuts_for, hash_filter, pairs_across, sharing_pairs,
+                                  unsettled)
 from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_slices
 from winprob.session import fresh_dir, table_path
 
 EDITS = 2
+FINE_PARTS = 6    # segments of lines that share much with very many others
 LEAST_BYTES = 20  # shorter lines say too little to be called copies
 
 
@@ -61,6 +66,29 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iter
                 yield np.where(sound, keys, np.uint64(0))
 
 
+def fine_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Like ``segment_keys``, but each key covers all of a line except two segments.
+
+    Two edits touch two of FINE_PARTS segments at most. What lies before both
+    stays in place, what lies behind both moves by the difference in length,
+    and what lies between them by one byte at most.
+    """
+    length = ends - starts
+    for shorter in range(EDITS + 1):
+        other = length - shorter
+        cuts = [other * i // FINE_PARTS for i in range(FINE_PARTS + 1)]
+        for i, j in combinations(range(FINE_PARTS), 2):
+            head = read_hashes(sums, starts, starts + cuts[i])
+            tail = read_hashes(sums, starts + cuts[j + 1] + shorter, ends)
+            name = ((other * FINE_PARTS + i) * FINE_PARTS + j).astype(np.uint64)
+            outer = mix(mix(head + name) + tail)
+            for shift in (-1, 0, 1) if j > i + 1 else (0,):
+                if j == i + 1:
+                    yield outer
+                elif abs(shorter - shift) <= 1:
+                    yield mix(outer + read_hashes(sums, starts + cuts[i + 1] + shift, starts + cuts[j] + shift))
+
+
 def within_edits(a: bytes, b: bytes, most: int = EDITS) -> bool:
     """Whether at most ``most`` insertions, deletions and replacements turn a into b."""
     if abs(len(a) - len(b)) > most:
@@ -134,25 +162,51 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+def _fine_packed_keys(texts: DataFrame, cuts: int) -> DataFrame:
+    """Packed ``fine_keys`` of (line, bytes)."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = KeyPacker(cuts)
+        for batch in batches:
+            lines = batch.column(0).to_numpy().view(np.uint64)
+            for first, data, bounds in text_slices(batch.column(1)):
+                for keys in fine_keys(byte_sums(data), bounds[:-1], bounds[1:]):
+                    packer.add(keys, lines[first:first + len(keys)])
+                if packer.full():
+                    yield packer.pack()
+        yield packer.pack()
+
+    return texts.select("line", "bytes").mapInArrow(pack, PACKED)
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
     """The pairs of lines within EDITS edits, stored at ``path``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = _line_texts(docs, hash_filter(ends, "id"))
     (pairs.join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("y")), "b")
      .join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("x")), "a")
      .select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long").write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    return pairs.sparkSession.read.parquet(path)
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
     """(line, root): the class of every line that has a near-copy, by line hashes."""
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "lines")
-    sharing_pairs(_packed_keys(docs, 4 * cuts_for(docs.count()))).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    links, hubs = _compared(docs, pairs.select("a", "b"), f"{folder}/links"), pairs.where("hub")
-    if not hubs.isEmpty():
-        pairs_across(hubs, connected(links)).write.parquet(f"{folder}/across")
-        links = links.unionByName(_compared(docs, spark.read.parquet(f"{folder}/across"), f"{folder}/more"))
+    cuts = 4 * cuts_for(docs.count())
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pairs = stored(sharing_pairs(_packed_keys(docs, cuts)), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = _compared(_line_texts(docs, hash_filter(ends, "id")), pairs.select("a", "b"), f"{folder}/links")
+    apart = stored(unsettled(pairs.where("hub"), connected(links)), "apart")
+    if not apart.isEmpty():
+        # Large groups are searched again by keys that tell their lines apart.
+        found = _line_texts(docs, hash_filter(apart, "id"))
+        texts = stored(found.join(apart.select(F.col("id").alias("line")), "line", "left_semi"), "texts")
+        pairs = stored(sharing_pairs(_fine_packed_keys(texts, cuts)), "fine-pairs")
+        links = links.unionByName(_compared(texts, pairs.select("a", "b"), f"{folder}/fine-links"))
+        rest = stored(pairs_across(pairs.where("hub"), connected(links)), "across")
+        links = links.unionByName(_compared(texts, rest, f"{folder}/more"))
     return connected(links).withColumnRenamed("id", "line")
 
 

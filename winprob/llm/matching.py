@@ -109,6 +109,22 @@ def sharing_pairs(packed: DataFrame) -> DataFrame:
     return packed.groupBy("cut").applyInArrow(_pairs_of_cut, "a long, b long, hub boolean").distinct()
 
 
+def _groups_apart(hubs: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hub, id, root) of all owners around hubs, and (hub, main) of the groups in several components."""
+    members = hubs.select(F.col("a").alias("hub"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    main = (placed.groupBy("hub", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("hub")
+            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+            .where(F.col("parts") > 1).drop("parts"))
+    return placed, main
+
+
+def unsettled(hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id) of the owners whose group around a hub is not one component yet."""
+    placed, main = _groups_apart(hubs, roots)
+    return placed.join(main, "hub", "left_semi").select("id").distinct()
+
+
 def pairs_across(hubs: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs (a, b) of owners around one hub that no links join yet.
 
@@ -117,11 +133,7 @@ def pairs_across(hubs: DataFrame, roots: DataFrame) -> DataFrame:
     together with ``sharing_pairs`` every pair with a common key is compared or
     joined already. Groups that have become one component cost nothing here.
     """
-    members = hubs.select(F.col("a").alias("hub"), F.explode(F.array("a", "b")).alias("id")).distinct()
-    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    main = (placed.groupBy("hub", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("hub")
-            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
-            .where(F.col("parts") > 1))
+    placed, main = _groups_apart(hubs, roots)
     outside = (placed.join(main, "hub").where(F.col("root") != F.col("main"))
                .select("hub", F.col("id").alias("other"), F.col("root").alias("apart")))
     return (outside.join(placed, "hub").where(F.col("root") != F.col("apart"))
