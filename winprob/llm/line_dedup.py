@@ -25,7 +25,7 @@ from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_s
 from winprob.session import fresh_dir, table_path
 
 EDITS = 2
-FINE_PARTS = 6    # segments of lines that share much with very many others
+FINE_PARTS = 12   # segments of lines that share much with very many others
 LEAST_BYTES = 20  # shorter lines say too little to be called copies
 
 
@@ -171,8 +171,8 @@ def _fine_packed_keys(texts: DataFrame, cuts: int) -> DataFrame:
             for first, data, bounds in text_slices(batch.column(1)):
                 for keys in fine_keys(byte_sums(data), bounds[:-1], bounds[1:]):
                     packer.add(keys, lines[first:first + len(keys)])
-                if packer.full():
-                    yield packer.pack()
+                    if packer.full():
+                        yield packer.pack()
         yield packer.pack()
 
     return texts.select("line", "bytes").mapInArrow(pack, PACKED)
