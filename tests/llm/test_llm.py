@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from winprob.llm import (language, licences, likelihood, line_dedup, packing, set_join, sharding,
                          templates, topk, urls)
 from winprob.llm.windows import byte_sums
@@ -131,6 +132,19 @@ def test_repeated_lines_go_near_copies_included(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == dict(rows)
 
 
+def test_pipeline_cuts_long_shared_passages_and_drops_near_copies(spark):
+    rng = random.Random(9)
+    passage, *own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(4)]
+    rows = [(1, f"{own[0]}\n{passage}"), (2, f"{passage}\n{own[1]}"), (3, f"{own[2]}\n{passage}\n{own[2][::-1]}"),
+            (4, f"{own[0]}\n{passage} more"), (5, passage)]
+    docs = spark.createDataFrame([(*r, "en", "web") for r in rows], "doc_id long, text string, lang string, source string")
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("near-copies", "repeated lines"):
+            docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {
+        1: rows[0][1], 2: own[1], 3: f"{own[2]}\n{own[2][::-1]}"}
+
+
 def test_lines_of_a_large_group_meet_their_only_near_copy(spark):
     # All lines share their first and last third; only two of them are near-copies.
     rng = random.Random(6)
