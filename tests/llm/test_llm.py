@@ -125,9 +125,10 @@ def test_packing_gives_every_token_back_once(spark):
 def test_repeated_lines_go_near_copies_included(spark):
     line = "This line stands at the foot of every page."
     rows = [(1, f"first text\n{line}"), (2, f"{line}\nsecond text"), (3, "third\n" + line.replace("foot", "fxot")),
-            (4, "short\nshort"), *ODD]
+            (4, "short\n\nshort\n\nshorn"), (5, "SHORT\nown"), *ODD]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
-    assert got == dict(rows) | {2: "second text", 3: "third"}
+    assert got == dict(rows) | {
+        2: "second text", 3: "third", 4: "short\n\n\nshorn", 5: "own"}
     kept = line_dedup.remove_repeated_lines(_docs(spark, rows), largest_share=0.1)
     assert {r.doc_id: r.text for r in kept.collect()} == dict(rows)
 

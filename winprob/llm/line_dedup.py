@@ -7,6 +7,7 @@ to a few. Lines therefore meet through hashes of segments and of the substrings
 that could match one, and are then compared by a bit-parallel edit distance.
 Where very many lines share a segment, as variants of one passage do, lines cut
 into FINE_PARTS segments meet through all but EDITS of these at once.
+Lines below LEAST_BYTES are the same only if they are equal, case aside.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from pyspark.sql import functions as F
 
 from winprob.llm.matching import (KeyPacker, PACKED, connected, cuts_for, hash_filter, pairs_across, sharing_pairs,
                                   unsettled)
-from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_slices
+from winprob.llm.windows import byte_sums, mix, read_hashes, span_hashes, text_slices, word_spans
 from winprob.session import fresh_dir, table_path
 
 EDITS = 2
 FINE_PARTS = 12   # segments of lines that share much with very many others
-LEAST_BYTES = 20  # shorter lines say too little to be called copies
+LEAST_BYTES = 20  # in shorter lines two edits change too much; only equal ones are copies
 
 
-def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, text and number within the text of every line that is long enough."""
+def line_spans(data: np.ndarray, bounds: np.ndarray,
+               short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text and number within the text of every line of LEAST_BYTES or more.
+
+    With ``short``, also of the shorter lines that are not blank.
+    """
     breaks = np.flatnonzero(data == 10)
     # A line begins with its text or behind a line break of the same text.
     inner = breaks + 1
@@ -41,6 +46,9 @@ def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, starts)], bounds[1:][text])
     number = np.arange(len(starts)) - np.searchsorted(text, text)
     keep = ends - starts >= LEAST_BYTES
+    if short:
+        words = word_spans(data, bounds)[0]
+        keep |= np.searchsorted(words, ends) > np.searchsorted(words, starts)
     return starts[keep], ends[keep], text[keep], number[keep]
 
 
@@ -211,12 +219,12 @@ def line_classes(docs: DataFrame) -> DataFrame:
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """(line, doc_id, number, size) of every line that is long enough."""
+    """(line, doc_id, number, size) of every line but short blank ones."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for first, data, bounds in text_slices(batch.column(1)):
-                starts, ends, text, number = line_spans(data, bounds)
+                starts, ends, text, number = line_spans(data, bounds, short=True)
                 yield pa.record_batch(
                     [pa.array(span_hashes(data, starts, ends).view(np.int64)), ids.take(pa.array(first + text)),
                      pa.array(number, pa.int32()), pa.array(ends - starts, pa.int64())],
@@ -232,7 +240,7 @@ def remove_repeated_lines(docs: DataFrame, largest_share: float = 1.0) -> DataFr
     their near-copies; a class stays where it occurs first, by doc_id and line
     number. Documents of which more than ``largest_share`` (by bytes) would go
     are copies as a whole rather than carriers of repeated lines and stay as
-    they are. Adds lines_removed. Null texts and lines below LEAST_BYTES stay.
+    they are. Adds lines_removed. Null texts and short blank lines stay.
     Rows that repeat a doc_id have the same lines removed.
     """
     docs = docs.drop("lines_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
