@@ -205,6 +205,21 @@ def test_licences_as_lines_and_as_whole_texts(spark):
     assert got == {(1, "MIT", False), (2, "ISC", True)}
 
 
+def test_full_texts_of_common_licences_are_known(spark):
+    texts = defaultdict(list)
+    for licence, text in licences.known_texts():
+        texts[licence].append(text)
+    mit = min((t for t in texts["MIT"] if len(t) > 900), key=len)
+    rows = [("MIT", "MIT License\n\nCopyright (c) 2021 A. Body\n\n" + mit),
+            ("BSD-3-Clause", "Copyright (c) 2021, A. Body\nAll rights reserved.\n\n" + max(texts["BSD-3-Clause"], key=len))]
+    rows += [(name, max(texts[name], key=len).replace("[yyyy] [name of copyright owner]", "2021 A. Body"))
+             for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0")]
+    docs = _docs(spark, [(i, text) for i, (_, text) in enumerate(rows)])
+    known = spark.createDataFrame(licences.known_texts(), "licence string, text string")
+    got = {r.doc_id: r.licence for r in licences.find_licences(docs, known).where("whole_text").collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_url_rules_equal_a_plain_search(spark):
     hosts = ["example.org", "www.EXAMPLE.org", "myexample.org", "a.com", "com", "x.net", ""]
     paths = ["", "/", "/es/1", "/en/12?x=/de/", "/fr/#/es/", "/de/a", "?q=/fr/"]

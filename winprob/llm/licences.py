@@ -8,7 +8,9 @@ stand on a line of their own.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ SPELLINGS = [
     ("sub license", "sublicense"), ("acknowledgement", "acknowledgment"),
     ("organisation", "organization"), ("favour", "favor"), ("honour", "honor"),
     ("merchantibility", "merchantability"), ("non infringement", "noninfringement"),
-    ("copyright holder", "copyright owner"), ("percent", "per cent"),
+    ("copyright holder", "copyright owner"), ("percent", "per cent"), ("https", "http"),
 ]
 
-# SPDX identifier and text.
+# SPDX identifier and text. Longer texts are files in licence_texts, named after the identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -47,6 +49,37 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 OF THIS SOFTWARE."""),
 ]
 
+# Titles that a licence is often given, besides those in its text.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "Zlib": ["zlib License", "The zlib License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+}
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the built-in notices and licences.
+
+    Licences come in the forms that they are passed on in: with a title or
+    without, with or without what follows the terms, and their lists with
+    numbers or other marks.
+    """
+    files = sorted((f for f in resources.files(__package__).joinpath("licence_texts").iterdir()
+                    if f.name.endswith(".txt")), key=lambda f: f.name)
+    texts = [(f.name.removesuffix(".txt").split("~")[0], f.read_text("utf-8")) for f in files]
+    found = list(NOTICES)
+    for licence, text in texts + [n for n in NOTICES if "\n" in n[1]]:
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = {text, terms, terms + end}
+        if licence in TITLES:
+            forms |= {re.sub(r"(?m)^ *\d\. ", "", text)}
+            forms |= {f"{title}\n{form}" for title in TITLES[licence] for form in forms}
+        found += [(licence, form) for form in sorted(forms)]
+        found.append((licence, f"SPDX-License-Identifier: {licence}"))
+    return found
+
 
 def canonical_lines(text: Column) -> Column:
     """The non-empty lines of a text in canonical form.
@@ -59,7 +92,7 @@ def canonical_lines(text: Column) -> Column:
     text = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
                   SPELLINGS, text)
     lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
-    return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c )?copyright (c )?(\d|by )|^c \d{4}"))
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c )?copyright (c )?(\d|by |year |yyyy )|^c \d{4}|^all rights reserved$"))
 
 
 def digest(text: Column) -> Column:
@@ -90,6 +123,6 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licences stated in every document, from the built-in list of notices."""
-    known = spark.createDataFrame(NOTICES, "licence string, text string")
+    """Licences stated in every document, from the built-in notices and licence texts."""
+    known = spark.createDataFrame(known_texts(), "licence string, text string")
     return find_licences(spark.read.parquet(table_path(data_dir, "documents")), known)
