@@ -103,6 +103,16 @@ def test_benchmark_items_are_found_verbatim_and_with_new_values(spark):
     assert templates.find_benchmark_items(_docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_new_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    rows = [(1, item), (2, item.replace("Tom", "Ann")), (3, "Solve this. " + item.replace("Tom", "Mary Ann")),
+            (4, item.replace("Tom", "Ann Lee", 1).replace("Tom", "Ann")), (5, "they say " + item.replace(". How", ", how")),
+            (6, item.replace("Tom buys", "Ann buys").replace("does Tom", "does Eve")), (7, "Tom has 5 apples. How are you?")]
+    benchmark = spark.createDataFrame([(7, item), (8, "Tom 5")], "item_id long, text string")
+    found = templates.find_benchmark_items(_docs(spark, rows), benchmark).where("item_id = 7").collect()
+    assert sorted((r.doc_id, r.verbatim) for r in found) == [(1, True), (2, False), (3, False), (4, False), (5, True)]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_packing_gives_every_token_back_once(spark):
     from tokenizers import Tokenizer
