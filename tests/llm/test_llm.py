@@ -196,6 +196,16 @@ def test_languages_of_held_out_texts(spark):
     assert language.learn_languages(table.limit(0)) is None
 
 
+def test_a_rare_language_is_learnt(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["tok", "kotta", "otik"], k=20)), "aa") for i in range(3000)]
+    rows += [(i, " ".join(rng.choices(["selm", "mels", "elmes"], k=20)), "bb") for i in range(3000, 3008)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(table, rows=40)
+    got = language.identify_languages(table.where("doc_id >= 2990"), model)
+    assert got.where("lang_pred != lang").count() == 0
+
+
 def test_shards_have_gapless_slots_and_only_the_new_one_gains(spark):
     docs = spark.range(3000).withColumn("shard", sharding.shard_of(F.col("id"), sharding.even_tree(16)))
     docs = docs.withColumn("grown", sharding.shard_of(F.col("id"), sharding.even_tree(17)))

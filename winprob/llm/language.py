@@ -3,7 +3,7 @@
 A text is the average of the embeddings of its byte n-grams, which share a
 fixed number of hash buckets; a linear softmax over that average gives the
 language. Both layers are trained by stochastic gradient descent on a bounded
-sample of labelled rows. Scores are calibrated on sample rows kept out of the
+sample of labelled rows of each language. Scores are calibrated on sample rows kept out of the
 training, and texts whose score stays below a floor are rejected.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from winprob.llm.windows import text_slices
 from winprob.session import table_path
 
-SAMPLE_ROWS = 3000   # labelled rows that the model is fitted on
+LANGUAGE_ROWS = 750  # labelled rows of each language that the model is fitted on
 BUCKET_BITS = 12
 DIMENSIONS = 16
 GRAMS = (2, 3, 4)
@@ -108,21 +108,23 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / max(1, counts.sum())
 
 
-def learn_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Fit on at most ``rows`` rows of (doc_id, text, lang), chosen by a hash of doc_id.
+def learn_languages(labelled: DataFrame, rows: int = LANGUAGE_ROWS) -> LanguageModel | None:
+    """Fit on about ``rows`` rows of (doc_id, text, lang) per language, chosen by a hash of doc_id.
 
-    Rows with a null text or lang are left out. None if nothing is left.
+    A language with fewer rows is learnt from all of them. Rows with a null
+    doc_id, text or lang are left out. None if nothing is left.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    labelled = labelled.select("doc_id", "text", "lang").dropna()
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31)  # even between 0 and 1
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [c.astype("<u4").tobytes() for c, _ in subword_counts(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["lang", "counts"])
 
-    # At most ``rows`` ids, so broadcasting them is safe.
-    sample = (labelled.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+    # One row per language, so broadcasting them is safe.
+    sample = (labelled.join(F.broadcast(sizes), "lang").where(place * F.col("n") < rows)
               .select("lang", "text").mapInArrow(counts, "lang string, counts binary").toArrow())
     if not sample.num_rows:
         return None
