@@ -126,6 +126,28 @@ def test_score_feed_stream_scores_each_play_once(spark, scratch):
         feed_jobs.latest_prediction(want.drop("win_prob")).collect())
     stamps = got.select("prediction_timestamp").collect()
     assert all(len(s[0]) == 19 for s in stamps)
+    rejects = spark.read.parquet(f"{base}/rejects").select("snapshot_id", "reject_reason")
+    assert normalized(rejects.collect()) == normalized(
+        feed_jobs.reject_bad_snapshots(snaps).select("snapshot_id", "reject_reason").collect())
+
+
+def test_feed_stream_remembers_plays_without_its_output(spark, scratch):
+    # Predictions go to another place after a restart, so nothing but the
+    # stream's own state can tell which plays were scored.
+    folder, base = _land_snapshots(spark, scratch, "moved", pieces=2), os.path.join(scratch, "moved")
+    late = os.path.join(folder, "s1.parquet")
+    os.rename(late, f"{base}/waiting.parquet")
+    for out in ("first", "second"):
+        stream = feed_streams.read_snapshot_stream(spark, folder)
+        feed_streams.run_score_feed_stream(stream, f"{base}/{out}", f"{base}/{out}-rejects", f"{base}/{out}-latest",
+                                           f"{base}/ck").awaitTermination()
+        if out == "first":
+            os.rename(f"{base}/waiting.parquet", late)
+    snaps = read_snapshots(spark, table_path(data_dir(SCALE), "feed_snapshots"))
+    want = feed_jobs.first_seen_plays(FD.normalize_feed(snaps))
+    got = [feed_streams.read_scored_feed(spark, f"{base}/{out}").select(*want.columns) for out in ("first", "second")]
+    assert got[0].count() and got[1].count()
+    assert normalized(got[0].unionByName(got[1]).collect()) == normalized(want.collect())
 
 
 def test_replay_messages_round_trip(spark, scratch):

@@ -27,26 +27,23 @@ def feature_drop_reason(inputs: list[str] = FEATURE_INPUTS) -> Column:
             .when(clock_seconds("time").isNull(), F.lit(BAD_CLOCK)))
 
 
-def complete_feature_inputs(df: DataFrame, inputs: list[str] = FEATURE_INPUTS) -> DataFrame:
-    """Keep plays whose feature inputs are all present and not NaN."""
-    return df.filter(all_present(inputs))
-
-
-def build_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def build_features(df: DataFrame, keep: list[str] | None = None, also: Column | None = None) -> DataFrame:
     """Turn play rows into model feature rows.
 
     Rows with a missing input or an unreadable clock are dropped; repeated
     rows stay repeated. Scores are restated from the view of the team with
     the ball. ``keep`` names extra input columns to carry along (for example
     ``snapshot_id`` on the live-feed path), placed before the feature columns.
+    Rows for which ``also`` holds stay even without features.
     """
     keep = list(keep or [])
+    stays = F.lit(False) if also is None else also
     is_home = possession_flag("posteam", "home_team")
     home, away = F.col("total_home_score"), F.col("total_away_score")
     return (
-        complete_feature_inputs(df)
+        df.filter(stays | all_present(FEATURE_INPUTS))
         .withColumn("time_seconds", clock_seconds("time"))
-        .filter(F.col("time_seconds").isNotNull())
+        .filter(stays | F.col("time_seconds").isNotNull())
         .select(
             *keep,
             "game_id", "play_id", "qtr",

@@ -1,33 +1,26 @@
-"""Scoring plays from landed live-feed snapshots as they arrive.
-
-Each micro-batch of snapshots is parsed once (rejected documents become
-marker rows among the flat play rows, which alone are cached), rejected
-documents go to a side table, accepted ones become canonical play rows and features, and each
-play is scored the first time a complete version of it appears. The plays
-already scored are the committed output of earlier batches, so the state
-survives restarts with the output itself. Predictions are stored under
-``game_id=G/batch_id=N``: a batch reads back only the folders of the games
-it holds, and overwrites only its own ``batch_id`` folders, so a retried
-batch replaces what it wrote before.
+"""Scoring plays from landed live-feed snapshots as they arrive, each play once.
+
+Snapshots are parsed, flattened and turned into features inside the streaming
+plan. Which plays were seen before is keyed state: one row per play, in
+Spark's state store on disk, so a batch costs what its own snapshots cost
+however long the stream has run. A batch passes on only plays that are new;
+these are scored and written to the batch's own folder, which a retry replaces.
+Rejected documents take the same way and are reported once each.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from winprob.operators import feed as FD
-from winprob.operators.dedup import first_per_key
 from winprob.operators.features import build_features
 from winprob.plans.feed import FIRST_SEEN_COLUMNS
 from winprob.schemas import FEATURES_SCHEMA, SNAPSHOT_SCHEMA
-from winprob.streaming.plays import Scorer, fixed_scorer
+from winprob.streaming.plays import Scorer, fixed_scorer, start_stream
 
 SCORED_FEED_COLUMNS = [*FIRST_SEEN_COLUMNS, "win_prob", "prediction_timestamp"]
 SCORED_FEED_SCHEMA = T.StructType(
@@ -35,9 +28,7 @@ SCORED_FEED_SCHEMA = T.StructType(
      T.StructField("game_id", T.StringType()), T.StructField("play_id", T.StringType())]
     + [f for f in FEATURES_SCHEMA.fields if f.name not in ("game_id", "play_id")]
     + [T.StructField("win_prob", T.DoubleType()),
-       T.StructField("prediction_timestamp", T.StringType()),
-       T.StructField("batch_id", T.LongType())])
-KEYS = ["game_id", "play_id"]
+       T.StructField("prediction_timestamp", T.StringType())])
 
 
 def read_snapshot_stream(spark: SparkSession, path: str,
@@ -55,70 +46,50 @@ def _stamp(ts_col: str, spark: SparkSession):
     return F.date_format(F.to_utc_timestamp(F.col(ts_col), zone), "yyyy-MM-dd HH:mm:ss")
 
 
-STORED_SCHEMA = T.StructType([
-    T.StructField("game_id", T.StringType()), T.StructField("play_id", T.StringType()),
-    T.StructField("batch_id", T.LongType())])
-
-
-def _committed(spark: SparkSession, out_path: str, games: DataFrame) -> DataFrame | None:
-    """Play keys of earlier batches for the batch's games, or None before the first commit.
+def new_feed_plays(stream: DataFrame) -> DataFrame:
+    """Plays in their first complete version, and rejected snapshots, as they turn up.
 
-    The output is partitioned by game, and the join on ``game_id`` lets Spark
-    skip the folders of other games at run time.
+    Within a micro-batch the lowest snapshot, then the lowest place in it,
+    counts; a version from an earlier batch always wins. The state keeps the
+    earliest arrival of every key. All rows of a batch share one arrival time,
+    which Spark records with the batch and repeats when it is retried, so a key
+    is new exactly if its earliest arrival is now.
     """
-    try:
-        stored = spark.read.schema(STORED_SCHEMA).parquet(out_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return stored.join(games, "game_id", "left_semi")
-
-
-def score_snapshot_batch(batch: DataFrame, batch_id: int, out_path: str,
-                         rejects_path: str, latest_path: str,
-                         scorer: Scorer = fixed_scorer) -> None:
-    """Process one micro-batch of snapshots (see module docs)."""
-    spark = batch.sparkSession
-    # One parse: rejected snapshots become single marker rows among the plays,
-    # and only these flat rows are cached for the steps below.
     rows = FD.canonical_plays(
-        FD.with_timeouts_remaining(FD.with_timeout_events(
-            FD.explode_plays(FD.checked_snapshots(batch), keep_rejected=True))),
-        extra=["polled_at", "reject_reason"]).persist(StorageLevel.MEMORY_AND_DISK)
+        FD.with_timeouts_remaining(FD.explode_plays(FD.checked_snapshots(stream), keep_rejected=True)),
+        extra=["polled_at", "reject_reason"])
+    feats = build_features(rows, keep=["snapshot_id", "play_order", "polled_at", "reject_reason"],
+                           also=F.col("reject_reason").isNotNull()).withColumn("arrival", F.current_timestamp())
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.col("snapshot_id"))
+    first = F.min_by(F.struct(*feats.columns), F.struct("arrival", "snapshot_id", "play_order")).alias("first")
+    return (feats.groupBy("game_id", "play_id", rejected.alias("rejected")).agg(first)
+            .where(F.col("first.arrival") == F.current_timestamp()).select("first.*").drop("arrival"))
+
+
+def write_feed_batch(batch: DataFrame, batch_id: int, out_path: str, rejects_path: str, latest_path: str,
+                     scorer: Scorer = fixed_scorer) -> None:
+    """Score a batch of new plays; store predictions, rejects and each game's latest play."""
+    part = f"batch_id={batch_id}"
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        part = f"batch_id={batch_id}"
-        (rows.filter(F.col("reject_reason").isNotNull())
+        (batch.filter(F.col("reject_reason").isNotNull())
          .select("snapshot_id", "game_id", "polled_at", "reject_reason")
-         .write.mode("overwrite").parquet(os.path.join(rejects_path, part)))
-
-        plays = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        feats = build_features(plays, keep=["snapshot_id", "play_order", "polled_at"])
-        first = first_per_key(feats, KEYS, ["snapshot_id", "play_order"])
-
-        committed = _committed(spark, out_path, plays.select("game_id").distinct())
-        if committed is not None:
-            seen = committed.filter(F.col("batch_id") < batch_id).select(*KEYS)
-            first = first.join(seen, KEYS, "left_anti")
-
-        scored = (scorer(first).withColumn("prediction_timestamp", _stamp("polled_at", spark))
-                  .select(*SCORED_FEED_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
-        scored.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # A game's new plays in one batch are at most one game's plays,
-            # so clustering by game gives one file per game folder.
-            (scored.repartition("game_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("game_id", "batch_id").parquet(out_path))
-            latest = scored.groupBy("game_id").agg(F.max_by(
-                F.struct("play_id", "qtr", "time_seconds", "win_prob", "snapshot_id",
-                         "play_order"),
-                F.struct("snapshot_id", "play_order")).alias("_last")).select("game_id", "_last.*")
-            latest.write.mode("overwrite").parquet(os.path.join(latest_path, part))
-        finally:
-            scored.unpersist()
+         .write.mode("overwrite").parquet(f"{rejects_path}/{part}"))
+        stamp = _stamp("polled_at", batch.sparkSession)
+        scored = (scorer(batch.filter(F.col("reject_reason").isNull()))
+                  .withColumn("prediction_timestamp", stamp).select(*SCORED_FEED_COLUMNS))
+        scored.write.mode("overwrite").parquet(f"{out_path}/{part}")
+        # The latest plays come from what was just stored, so that no play is scored twice.
+        stored = batch.sparkSession.read.schema(SCORED_FEED_SCHEMA).parquet(f"{out_path}/{part}")
+        _latest(stored).write.mode("overwrite").parquet(f"{latest_path}/{part}")
     finally:
-        rows.unpersist()
+        batch.unpersist()
+
+
+def _latest(scored: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("play_id", "qtr", "time_seconds", "win_prob", "snapshot_id", "play_order"),
+                    F.struct("snapshot_id", "play_order")).alias("_last")
+    return scored.groupBy("game_id").agg(last).select("game_id", "_last.*")
 
 
 def run_score_feed_stream(stream: DataFrame, out_path: str, rejects_path: str,
@@ -131,14 +102,10 @@ def run_score_feed_stream(stream: DataFrame, out_path: str, rejects_path: str,
     otherwise it polls every ``processing_time``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        score_snapshot_batch(batch, batch_id, out_path, rejects_path, latest_path, scorer)
+        write_feed_batch(batch, batch_id, out_path, rejects_path, latest_path, scorer)
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = new_feed_plays(stream).writeStream.outputMode("update").foreachBatch(process)
+    return start_stream(writer, checkpoint, available_now, processing_time)
 
 
 def read_scored_feed(spark: SparkSession, out_path: str) -> DataFrame:
@@ -148,9 +115,4 @@ def read_scored_feed(spark: SparkSession, out_path: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
     """Each game's most recent scored play across all batches."""
-    rows = spark.read.parquet(latest_path)
-    last = F.max_by(F.struct("play_id", "qtr", "time_seconds", "win_prob"),
-                    F.struct("snapshot_id", "play_order")).alias("_last")
-    return rows.groupBy("game_id").agg(last).select(
-        "game_id", "_last.play_id", "_last.qtr", "_last.time_seconds", "_last.win_prob")
-
+    return _latest(spark.read.parquet(latest_path)).select("game_id", "play_id", "qtr", "time_seconds", "win_prob")

@@ -13,12 +13,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from winprob.functions.columns import fixed_win_prob
 from winprob.operators.dedup import first_per_key
 from winprob.operators.features import build_features, feature_drop_reason
 from winprob.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA
+from winprob.session import DEFAULT_CONF, STATE_STORE
 from winprob.sources.messages import decode_messages, decode_with_status
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -34,13 +35,18 @@ def fixed_scorer(features: DataFrame) -> DataFrame:
     return features.withColumn("win_prob", fixed_win_prob("score_diff"))
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None):
+def start_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool,
+                 processing_time: str | None) -> StreamingQuery:
+    """Start a stream; keyed state is kept on disk, unless the session names another store."""
+    conf = SparkSession.active().conf
+    if conf.get(STATE_STORE, None) is None:
+        conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def scored_plays(stream: DataFrame, scorer: Scorer = fixed_scorer) -> DataFrame:
@@ -68,8 +74,7 @@ def score_play_stream(stream: DataFrame, out_path: str, checkpoint: str,
     or restart writes no duplicates; empty batches write no files.
     """
     writer = scored_plays(stream, scorer).writeStream.format("parquet").option("path", out_path)
-    return _start(writer.outputMode("append"), checkpoint, available_now,
-                  processing_time).start()
+    return start_stream(writer.outputMode("append"), checkpoint, available_now, processing_time)
 
 
 def first_seen_message_updates(stream: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def run_first_seen_messages(stream: DataFrame, out_path: str, checkpoint: str,
     """Run the de-duplicating stream, writing each batch's changed keys."""
     writer = (first_seen_message_updates(stream).writeStream.outputMode("update")
               .foreachBatch(_batch_writer(out_path)))
-    return _start(writer, checkpoint, available_now, processing_time).start()
+    return start_stream(writer, checkpoint, available_now, processing_time)
 
 
 def read_first_seen_messages(spark: SparkSession, out_path: str) -> DataFrame:
@@ -139,7 +144,7 @@ def run_skip_report(stream: DataFrame, out_path: str, checkpoint: str,
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = skip_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, processing_time).start()
+    return start_stream(writer, checkpoint, available_now, processing_time)
 
 
 
