@@ -202,10 +202,12 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
 def test_fields_of_the_wrong_json_kind_are_null(spark):
     # Made-up messages, wrong on purpose.
     texts = ['{"game_id": 7, "time": true, "location": {"a": 1}, "ydstogo": "NaN", "qtr": 2}',
-             '\n{"game_id": "g", "down": "2"}']
+             '\n{"game_id": "g", "down": "2"}',
+             '{"game_id": 7, "x": 1, "x": 2, "time": true, "location": "a", "location": "b"}']
     rows = spark.createDataFrame([(0, i, None, bytearray(t.encode())) for i, t in enumerate(texts)],
                                  "partition int, offset long, key binary, value binary")
     rows = rows.withColumn("timestamp", F.current_timestamp())
-    a, b = decode_with_status(rows).orderBy("offset").collect()
+    a, b, c = decode_with_status(rows).orderBy("offset").collect()
     assert (a.game_id, a.time, a.location, a.ydstogo, a.qtr) == (None, None, None, None, 2)
     assert (b.game_id, b.down, b.decodable) == ("g", None, True)
+    assert (c.game_id, c.time, c.location, c.decodable) == (None, None, "b", True)

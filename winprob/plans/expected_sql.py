@@ -5,6 +5,9 @@ Each constant is a complete query over views named after the tables
 and compare with the Spark queries of :mod:`winprob.plans.queries`.
 """
 
+from winprob.schemas import FEATURE_COLUMNS
+
+
 def feature_rows_cte(source: str, name: str = "features", extra: list[str] | None = None) -> str:
     """CTEs ``{name}_inputs`` and ``{name}``: feature rows of a play-shaped table.
 
@@ -439,3 +442,37 @@ SELECT game_id, play_id, is_test, win,
 FROM split, cats"""
 
 ORACLES["encode_features"] = ENCODE_FEATURES_SQL
+
+# Change of the home team's win probability from each play to the next, in game order.
+WIN_PROBABILITY_ADDED_SQL = f"""WITH {FEATURES_CTE},
+one AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, play_id ORDER BY {', '.join(FEATURE_COLUMNS)}) AS rn
+  FROM features
+),
+steps AS (
+  SELECT game_id, play_id,
+         row_number() OVER (PARTITION BY game_id ORDER BY qtr, time_seconds DESC, play_id) AS step,
+         qtr, time_seconds,
+         CASE WHEN posteam_is_home THEN {_STAND_IN} ELSE 1 - {_STAND_IN} END AS home_win_prob
+  FROM one WHERE rn = 1
+)
+SELECT *, lead(home_win_prob) OVER (PARTITION BY game_id ORDER BY step) - home_win_prob AS home_wpa
+FROM steps"""
+
+# Run, pass and big-play rates over the ten plays of the same team before each play.
+TENDENCY_FEATURES_SQL = """WITH one AS (
+  SELECT game_id, play_id, posteam, play_type, yards_gained,
+         row_number() OVER (PARTITION BY game_id, play_id
+                            ORDER BY posteam, play_type NULLS FIRST, yards_gained NULLS FIRST) AS rn
+  FROM plays WHERE posteam IS NOT NULL
+)
+SELECT game_id, play_id, posteam, CAST(count(*) OVER earlier AS INTEGER) AS window_plays,
+       avg(CASE WHEN play_type = 'run' THEN 1.0 ELSE 0.0 END) OVER earlier AS run_rate,
+       avg(CASE WHEN play_type = 'pass' THEN 1.0 ELSE 0.0 END) OVER earlier AS pass_rate,
+       avg(CASE WHEN yards_gained >= 20 AND NOT isnan(yards_gained) THEN 1.0 ELSE 0.0 END)
+         OVER earlier AS explosive_rate
+FROM one WHERE rn = 1
+WINDOW earlier AS (PARTITION BY game_id, posteam ORDER BY play_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+ORACLES["win_probability_added"] = WIN_PROBABILITY_ADDED_SQL
+ORACLES["tendency_features_job"] = TENDENCY_FEATURES_SQL

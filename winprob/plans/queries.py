@@ -5,8 +5,9 @@ Each function takes a Spark session and a folder holding the tables
 ``feed_snapshots.parquet``, ``model_runs.parquet``) and returns a DataFrame.
 Where a query needs predictions without depending on a fitted model, it uses
 the closed-form stand-in :func:`winprob.functions.columns.fixed_win_prob`.
-Jobs that write tables put them in a fresh folder under the cluster's
-``spark.checkpoint.dir``.
+Jobs that write put their output under the cluster's ``spark.checkpoint.dir``:
+runs, streams and reports in a fresh folder, feature and label tables in a fixed
+one for each data folder.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 from winprob.functions.columns import season_of
 from winprob.ml.runs import best_run as _best_run
 from winprob.operators import analysis as A
+from winprob.operators import games
+from winprob.operators.drift import input_drift
+from winprob.operators.features import build_features
+from winprob.operators.feed import normalize_feed
 from winprob.operators.metrics import evaluation_metrics as _metrics
 from winprob.operators.metrics import grid_auc, regression_metrics
 from pyspark.ml.functions import vector_to_array
 
 from winprob.ml import models
 from winprob.operators.training import train_test_split as _split_rows
-from winprob.plans import batch, feed, training
-from winprob.session import fresh_dir, stream_path, table_path
+from winprob.plans import batch, feed, live, pregame, training
+from winprob.session import fresh_dir, job_table, stream_path, table_path
 from winprob.sources.messages import decode_messages as _decode
 from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
 from winprob.sources.tables import read_messages, read_model_runs, read_plays
@@ -42,14 +47,29 @@ def _legacy(data_dir: str) -> str:
     return table_path(data_dir, "legacy_plays")
 
 
-def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model feature rows of every complete play, stored as the features table."""
-    return batch.features_job(spark, _plays(data_dir), fresh_dir(spark, "features"))
+def features_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Model feature rows of every complete play, stored as the features table.
+
+    The table replaces that of an earlier run, at ``out_path`` if named.
+    """
+    return batch.features_job(spark, _plays(data_dir), out_path or job_table(spark, data_dir, "features"))
+
+
+def labels_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Win labels (home team has the ball and wins) stored as the labels table.
+
+    The table replaces that of an earlier run, at ``out_path`` if named.
+    """
+    return batch.labels_job(spark, _plays(data_dir), out_path or job_table(spark, data_dir, "labels"))
 
 
-def labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win labels (home team has the ball and wins) stored as the labels table."""
-    return batch.labels_job(spark, _plays(data_dir), fresh_dir(spark, "labels"))
+def tendency_features_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Run, pass and big-play rates of the team with the ball before each play, stored as a table.
+
+    The table replaces that of an earlier run, at ``out_path`` if named.
+    """
+    rates = games.tendency_features(read_plays(spark, _plays(data_dir)))
+    return batch.write_table(rates, out_path or job_table(spark, data_dir, "tendencies"))
 
 
 def possession_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +183,19 @@ def all_game_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.game_timelines(_scored_training_set(spark, data_dir))
 
 
+def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each play moved the home team's win probability, in true game order."""
+    steps = games.plays_in_order(batch.plays_features(spark, _plays(data_dir)))
+    return games.win_probability_added(A.with_fixed_scores(steps))
+
+
+def train_serve_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the inputs of live scoring differ from the training rows, input by input."""
+    sources = {"messages": build_features(decode_messages(spark, data_dir)),
+            "feed": feed.first_seen_plays(normalize_feed(_snapshots(spark, data_dir)))}
+    return input_drift(batch.plays_features(spark, _plays(data_dir)), sources)
+
+
 def team_games(spark: SparkSession, data_dir: str, team: str = "KST") -> DataFrame:
     """Sorted distinct games whose id contains a team code."""
     return A.team_games(read_plays(spark, _plays(data_dir)), team)
@@ -386,27 +419,66 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_forest_job(spark, _plays(data_dir), fresh_dir(spark, "runs"))
 
 
+def _trained_store(spark: SparkSession, data_dir: str) -> str:
+    """A new run store with two forests of different size, trained on the folder's plays."""
+    store = fresh_dir(spark, "runs")
+    training.train_forest_job(spark, _plays(data_dir), store)
+    training.train_forest_job(spark, _plays(data_dir), store, num_trees=20, max_depth=5)
+    return store
+
+
 def evaluate_best_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the best recorded run and recompute its holdout R squared and MSE.
 
-    The run store is filled by training the forest on the folder's plays.
+    The run store is filled by training forests on the folder's plays.
     """
-    store = fresh_dir(spark, "runs")
-    training.train_forest_job(spark, _plays(data_dir), store)
-    return training.evaluate_best_run_job(spark, store)
+    return training.evaluate_best_run_job(spark, _trained_store(spark, data_dir))
 
 
-def load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the best recorded run's model and score every feature row with it.
+def load_best_model(spark: SparkSession, data_dir: str, experiment: str = "wp_forest", metric: str = "r2",
+                    higher_is_better: bool = True) -> DataFrame:
+    """Load the best recorded run's model; lists all runs and which one was loaded.
 
-    The run store is filled by training the forest on the folder's plays.
+    The run store is filled by training forests on the folder's plays.
     """
-    store = fresh_dir(spark, "runs")
-    training.train_forest_job(spark, _plays(data_dir), store)
-    model, _, run_id = training.load_best_model(
-        spark, spark.read.parquet(training.runs_path(store)), "wp_forest")
-    scored = model.score(batch.plays_features(spark, _plays(data_dir)))
-    return scored.select(F.lit(run_id).alias("run_id"), "game_id", "play_id", "win_prob")
+    runs = training.read_runs(spark, _trained_store(spark, data_dir))
+    _, _, run_id = training.load_best_model(spark, runs, experiment, metric, higher_is_better)
+    return training.runs_with_pick(runs, run_id, experiment, metric)
+
+
+def live_message_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live play messages scored by a stream with the best trained model, as committed."""
+    work = fresh_dir(spark, "live-messages")
+    _run(live.live_message_scoring_job(_message_stream(spark, data_dir), _trained_store(spark, data_dir),
+                                       f"{work}/out", f"{work}/checkpoint", available_now=True))
+    return spark.read.schema(play_streams.SCORED_SCHEMA).parquet(f"{work}/out")
+
+
+def live_feed_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live-feed plays scored once each by a stream with the best trained model, with a time stamp."""
+    work = fresh_dir(spark, "live-feed")
+    stream = feed_streams.read_snapshot_stream(spark, stream_path(data_dir, "feed_snapshots"))
+    _run(live.live_feed_scoring_job(stream, _trained_store(spark, data_dir), f"{work}/out", f"{work}/checkpoint",
+                                    available_now=True))
+    return feed_streams.read_scored_feed(spark, f"{work}/out/plays")
+
+
+def forest_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest settings compared by cross-validation over whole games; the best is refitted and stored."""
+    return training.forest_search_job(spark, _plays(data_dir), fresh_dir(spark, "runs"))
+
+
+def pregame_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home team's chance in every game before kickoff, from both teams' recent form."""
+    return pregame.pregame_model_job(read_plays(spark, _plays(data_dir)), fresh_dir(spark, "runs"))
+
+
+def blended_win_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home win probability of test games' plays, moving from team form to the in-game model."""
+    split = batch.plays_split(spark, _plays(data_dir), by=["game_id"], mode="possession")
+    features = _split_rows(batch.plays_features(spark, _plays(data_dir)), by=["game_id"])
+    return pregame.blended_win_probability(features.where("is_test"), pregame_model_job(spark, data_dir),
+                                           models.fit_forest(split))
 
 
 def _stacked_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/winprob/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps its table for a data folder; every run has the same place."""
+    return f"{shared_dir(spark)}/winprob/tables/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}/{name}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

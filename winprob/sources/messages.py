@@ -44,17 +44,16 @@ def read_play_stream(spark: SparkSession, path: str | None = None,
 def _parsed(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     return messages.withColumn("_msg", parse_json(text, MESSAGE_PARSE_SCHEMA)).withColumn(
-        "_json", F.try_parse_json(text))
+        "_json", F.from_json(text, ", ".join(f"{c} variant" for c in FEATURE_INPUTS)))
 
 
 def _play_field(c: str) -> Column:
     """A field of the parsed message, null if text stands for a number or the reverse.
 
     The typed parser reads 123 as the text "123" and "NaN" as a number, so the
-    kind of the JSON value itself decides.
+    kind of the JSON value itself decides. Of a repeated name the last counts.
     """
-    value = F.try_variant_get("_json", f"$.{c}", "variant")
-    is_text = F.schema_of_variant(value) == "STRING"
+    is_text = F.schema_of_variant(F.col(f"_json.{c}")) == "STRING"
     wanted = is_text if FEATURE_INPUT_TYPES[c] == StringType() else ~is_text
     return F.when(wanted | F.col("_json").isNull(), F.col(f"_msg.{c}")).alias(c)
 
