@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from winprob.ml.models import WinModel
 from winprob.operators import games
-from winprob.operators.analysis import with_fixed_scores
+from winprob.operators.analysis import calibration_by_decile, with_fixed_scores
 from winprob.operators.drift import input_drift
 from winprob.operators.features import build_features
 from winprob.operators.metrics import evaluation_metrics, regression_metrics
@@ -170,6 +170,17 @@ def test_drift_equals_a_plain_comparison(spark, plays_path):
         assert got["late", c].unseen_share == pytest.approx((~b[c].isin(a[c])).mean())
 
 
+def test_calibration_bands_equal_a_plain_count(spark):
+    rows = [(p / 40, float(p % 3 == 0)) for p in range(41)] + [(0.999, 0.5)]
+    frame = spark.createDataFrame(rows, "win_prob double, win double")
+    got = {r.band: r for r in calibration_by_decile(frame.where("win_prob < 0.3 or win_prob >= 0.4")).collect()}
+    assert set(got) == set(range(1, 11)) and (got[4].plays, got[4].gap) == (0, None)
+    for band in set(got) - {4}:
+        held = [r for r in rows if min(10, int(r[0] * 10) + 1) == band]
+        assert (got[band].plays, got[band].mean_prob, got[band].win_rate) == (
+            len(held), pytest.approx(mean(r[0] for r in held)), pytest.approx(mean(r[1] for r in held)))
+
+
 def test_constant_labels_give_exactly_one_or_zero(spark):
     # 0.1 has no exact binary form, so sums over it carry rounding errors.
     rows = spark.range(1000).select(F.lit(0.1).alias("win"), (F.col("id") % 7 / 10).alias("win_prob"))
