@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,40 @@ def test_linked_documents_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), root[d]) for d in sets}
 
 
+def test_variants_of_one_text_are_linked_like_brute_force(spark):
+    # Several hundred made-up variants of one text: most near it, others only near one another.
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+
+    def changed(words, n):
+        out = list(words)
+        for at in rng.sample(range(len(out)), n):
+            out[at] = f"x{rng.randrange(10 ** 6)}"
+        return out
+
+    texts = [changed(base, 2) for _ in range(150)]
+    for _ in range(60):
+        far = changed(base, 7)
+        texts += [far, changed(far, 2), changed(far, 3)]
+    rng.shuffle(texts)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    got = set_join.link_documents(_docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: find(i) for i in range(len(texts))}
+    assert 10 < len({find(i) for i in range(len(texts))}) < len(texts) - 100
+
+
 def test_benchmark_items_are_found_verbatim_and_with_new_values(spark):
     item = "A farmer named Anna has 12 goats and sells 5 kg of cheese. How much does Anna keep after 3 days?"
     other = item.replace("Anna", "Boris").replace("12", "70").replace(" 5 kg", " 9 lb")
@@ -260,10 +295,48 @@ def test_url_rules_equal_a_plain_search(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, *want)
 
 
+def _scores(spark, model, texts):
+    rows = likelihood.score_documents(_docs(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    return [r.log_likelihood for r in rows]
+
+
 def test_likelihood_prefers_the_usual_order(spark):
-    rows = [(i, "the cat sat on the mat and the dog lay on the rug") for i in range(60)] + ODD
+    # Made-up phrases of plain words, each of which keeps its order.
+    rng = random.Random(3)
+    phrases = [[f"{a}{b}" for b in ("lamo", "tirela", "vonu", "sepadi", "kuro")] for a in "bcdfghjklmnp"]
+    rows = [(i, " ".join(w for p in rng.choices(phrases, k=40) for w in p)) for i in range(300)] + ODD
+    model = likelihood.train_window_model(_docs(spark, rows), passes=3)
+    usual = [text for _, text in rows[:40]]
+    mixed = [" ".join(rng.sample(text.split(), 200)) for text in usual]
+    got, scrambled = _scores(spark, model, usual), _scores(spark, model, mixed)
+    assert all(a > b for a, b in zip(got, scrambled))
+    # Two content words of equal length change places.
+    words = usual[0].split()
+    words[11], words[16] = ("blamo", "ctirela") if words[11] != "blamo" else ("clamo", "btirela")
+    assert _scores(spark, model, [" ".join(words)])[0] < got[0]
+
+
+def test_likelihood_equals_a_plain_sum_and_handles_odd_texts(spark):
+    rows = [(i, text) for i, text in _texts(60)] + [(1, "one of two rows with this number")]
     model = likelihood.train_window_model(_docs(spark, rows))
-    probe = [(1, rows[0][1]), (2, "on on rug and the the lay mat cat dog sat the the"), *ODD]
-    got = {r.doc_id: r for r in likelihood.score_documents(_docs(spark, probe), *model).collect()}
-    assert got[1].log_likelihood > got[2].log_likelihood
-    assert got[900].words == 0 and got[900].mean_log_likelihood is None
+    edge = len(model.counts) - 1
+    total = model.counts[:-1].sum()
+    assert total == sum(len((text or "").split()) for _, text in rows)
+
+    def plain(text):
+        slots = [int(s) for found, at, _ in model.places(pa.array([text], pa.string())) for s in found[at]]
+        padded, out = [edge] * 2 + slots + [edge] * 2, 0.0
+        for i, word in enumerate(slots, 2):
+            near = sum(model.vectors[0][padded[i - k]] + model.vectors[1][padded[i + k]] for k in (1, 2))
+            out += min(0.0, float(model.vectors[2][word] @ np.tanh(near)) + np.log(model.counts[word] / total))
+        return out
+
+    got = likelihood.score_documents(_docs(spark, rows), model).collect()
+    assert len(got) == len(rows)
+    for r, text in zip(sorted(got, key=lambda r: (r.doc_id, r.words)), [t for _, t in sorted(
+            rows, key=lambda x: (x[0], len((x[1] or "").split())))]):
+        assert r.words == len((text or "").split())
+        assert r.log_likelihood == pytest.approx(plain(text), rel=1e-4, abs=1e-4)
+        assert (r.mean_log_likelihood is None) == (r.words == 0)
+    nothing = _docs(spark, rows).limit(0)
+    assert likelihood.score_documents(nothing, likelihood.train_window_model(nothing)).count() == 0

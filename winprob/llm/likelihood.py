@@ -1,17 +1,21 @@
 """Document scores from a language model that sees both sides of every word.
 
-Words are read as symbols: the most frequent words of the corpus, and classes
-of the others by length and kind of characters. A small network predicts each
-symbol from its left and right neighbour; a word outside the vocabulary also has
-the probability of its hash bucket among such words. What the model learns from,
-how often each symbol stands between which neighbours and how often each bucket
-occurs, is counted over all documents. A document's score is its masked pseudo-likelihood: the sum of the log
-probabilities of its words, each given both neighbours.
+A small network reads the two words on either side of a place and says how much
+likelier a word is there than elsewhere. It learns this from every place of every
+text, by telling the word that stands there from words that stand at other places.
+With the word's frequency in the whole corpus, its answer gives the log
+probability of the word. A document's score is its masked pseudo-likelihood: the
+sum of these, each word predicted from its neighbours.
+
+Words are known by hashed slots, whose number grows with the corpus. Texts are
+learnt where they lie: every task trains the same first network on its own texts,
+and each word's vectors are then averaged, weighted by its occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,153 +25,147 @@ from pyspark.sql import functions as F
 from winprob.llm.windows import span_hashes, text_slices, word_spans
 from winprob.session import table_path
 
-SYMBOLS = 64
-SHAPES = 16                       # classes of words outside the vocabulary
-WORDS = SYMBOLS - SHAPES - 1      # symbol 0 is the edge of a text
-BUCKETS = 1 << 16                 # of words outside the vocabulary
-HELD_WORDS = 1 << 22              # word hashes a task holds before it passes on their counts
-
-_OTHER = np.ones(256, bool)       # bytes that are not part of a letter
-_OTHER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
-
-
-def _pairs(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(key, n): how often each word, by its hash, occurs in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for _, data, bounds in text_slices(batch.column(0)):
-                starts, ends, _ = word_spans(data, bounds)
-                held.append(span_hashes(data, starts, ends))
-                size += len(starts)
-                if size >= HELD_WORDS:
-                    keys, n = np.unique(np.concatenate(held), return_counts=True)
-                    yield _pairs([keys], [n])
-                    held, size = [], 0
-        if size:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            yield _pairs([keys], [n])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def frequent_words(docs: DataFrame, words: int = WORDS) -> np.ndarray:
-    """Hashes of the most frequent words, ascending."""
-    top = word_counts(docs).orderBy(F.desc("n"), "key").limit(words).select("key").collect()
-    return np.sort(np.array([r.key for r in top], np.int64).view(np.uint64))
-
-
-def symbols(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield (symbols, buckets, bounds) for runs of texts.
-
-    An edge symbol stands around each text. Vocabulary words and edges have
-    the bucket BUCKETS.
-    """
-    for _, data, bounds in text_slices(column):
-        starts, ends, words = word_spans(data, bounds)
-        hashes, length = span_hashes(data, starts, ends), ends - starts
-        other = np.r_[0, np.cumsum(_OTHER[data])]
-        mixed = other[ends] - other[starts] > 1  # more than a comma or full stop
-        shape = 1 + len(vocabulary) + np.minimum(length, SHAPES // 2) - 1 + mixed * (SHAPES // 2)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-        known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-        edges = np.arange(len(words))
-        out = np.zeros(len(starts) + len(words), np.int64)
-        bucket = np.full(len(out), BUCKETS)
-        text = np.repeat(edges[1:], np.diff(words))
-        place = np.arange(len(starts)) + text
-        out[place] = np.where(known, at + 1, shape)
-        bucket[place] = np.where(known, BUCKETS, (hashes % np.uint64(BUCKETS)).astype(np.int64))
-        yield out, bucket, words + edges
-
-
-def _cells(s: np.ndarray) -> np.ndarray:
-    """(left, right, centre) of every inner position as one number."""
-    return (s[:-2] * SYMBOLS + s[2:]) * SYMBOLS + s[1:-1]
-
-
-def context_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """(key, n): how often each symbol stands between which neighbours, over all texts.
-
-    Keys from SYMBOLS ** 3 on count the buckets of words outside the vocabulary.
+NEAR = 2                   # words seen on either side
+SIZE = 16                  # of a word's vectors
+OTHERS = 1                 # words from other places that each word is told from
+BATCH = 2048
+RATE = 0.2
+LEARNER_BYTES = 1 << 26    # text a task learns from at least, so that its vectors are small against it
+SLOT_BITS = (12, 18)       # least and most; 2 ** 18 slots take 50 MB in every task
+
+LEFT, RIGHT, CENTRE = range(3)
+
+
+@dataclass
+class WindowModel:
+    """Three vectors and the number of occurrences of every slot; the last slot is the edge of a text."""
+
+    vectors: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def new(cls, bits: int) -> "WindowModel":
+        vectors = np.random.default_rng(5).normal(0, 0.3, (3, (1 << bits) + 1, SIZE)).astype(np.float32)
+        vectors[CENTRE] = 0
+        return cls(vectors, np.zeros((1 << bits) + 1, np.int64))
+
+    def places(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield (slots, at, bounds) for runs of texts: word i stands at slots[at[i]], edges between texts."""
+        edge = len(self.counts) - 1
+        for _, data, bounds in text_slices(column):
+            starts, ends, words = word_spans(data, bounds)
+            text = np.repeat(np.arange(1, len(words)), np.diff(words))
+            at = np.arange(len(starts)) + NEAR * text
+            slots = np.full(len(starts) + NEAR * len(words), edge)
+            slots[at] = (span_hashes(data, starts, ends) % np.uint64(edge)).astype(np.int64)
+            yield slots, at, words
+
+    def neighbours(self, slots: np.ndarray, at: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        return [(side, slots[at + step * way]) for side, way in ((LEFT, -1), (RIGHT, 1)) for step in range(1, NEAR + 1)]
+
+    def hidden(self, near: list[tuple[int, np.ndarray]]) -> np.ndarray:
+        return np.tanh(sum(self.vectors[side][slots] for side, slots in near))
+
+    def learn(self, slots: np.ndarray, at: np.ndarray, rng: np.random.Generator) -> None:
+        """One step of gradient descent for every BATCH places, in random order."""
+        self.counts += np.bincount(slots, minlength=len(self.counts))
+        order = rng.permutation(at)
+        for i in range(0, len(order), BATCH):
+            here = order[i:i + BATCH]
+            near = self.neighbours(slots, here)
+            hidden = self.hidden(near)
+            back = np.zeros_like(hidden)
+            words, pulls = [], []
+            for k in range(OTHERS + 1):
+                word = slots[here] if k == 0 else slots[at[rng.integers(0, len(at), len(here))]]
+                vector = self.vectors[CENTRE][word]
+                odds = np.einsum("ij,ij->i", vector, hidden) - np.float32(np.log(OTHERS))
+                error = (np.float32(k == 0) - 1 / (1 + np.exp(-odds)))[:, None]
+                back += error * vector
+                words.append(word)
+                pulls.append(error * hidden)
+            self._move(CENTRE, np.concatenate(words), np.concatenate(pulls))
+            back *= 1 - hidden * hidden
+            for side in (LEFT, RIGHT):
+                seen = [s for where, s in near if where == side]
+                self._move(side, np.concatenate(seen), np.tile(back, (len(seen), 1)))
+
+    def _move(self, side: int, slots: np.ndarray, pulls: np.ndarray) -> None:
+        """Move vectors along the sum of their pulls, less than in proportion for words met often."""
+        order = np.argsort(slots)
+        slots = slots[order]
+        first = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]])
+        met = np.diff(np.append(first, len(slots)))
+        self.vectors[side][slots[first]] += (
+            np.add.reduceat(pulls[order], first) * (RATE / np.sqrt(met))[:, None].astype(np.float32))
+
+    def log_probabilities(self, slots: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of every word, given its neighbours. Words of a slot that was never met count as met once."""
+        frequency = np.log(np.maximum(self.counts, 1) / max(1, self.counts[:-1].sum()))
+        out = np.zeros(len(at))
+        for i in range(0, len(at), 1 << 15):
+            here = at[i:i + (1 << 15)]
+            word = slots[here]
+            ratio = np.einsum("ij,ij->i", self.vectors[CENTRE][word], self.hidden(self.neighbours(slots, here)))
+            out[i:i + len(here)] = np.minimum(0, ratio + frequency[word])
+        return out
+
+
+def slot_bits(size: int) -> int:
+    """Slots for a corpus of so many bytes: the number of distinct words grows with about its root."""
+    return int(np.clip(np.ceil(np.log2(4 * max(1, size) ** 0.5)), *SLOT_BITS))
+
+
+def train_window_model(docs: DataFrame, passes: int = 1) -> WindowModel:
+    """Learn from all texts, each gone through ``passes`` times.
+
+    Null texts and texts without words teach nothing; repeated rows count as
+    often as they occur.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3 + BUCKETS + 1, np.int64)
-        for batch in batches:
-            for s, bucket, _ in symbols(batch.column(0), vocabulary):
-                total[:SYMBOLS ** 3] += np.bincount(_cells(s)[s[1:-1] > 0], minlength=SYMBOLS ** 3)
-                total[SYMBOLS ** 3:] += np.bincount(bucket, minlength=BUCKETS + 1)
-        keys = np.flatnonzero(total[:-1])
-        yield _pairs([keys], [total[keys]])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = slot_bits(size)
+    columns = [f"v{i}" for i in range(3 * SIZE)]
 
-def fit_window_network(cells: np.ndarray, counts: np.ndarray, steps: int = 3000, batch: int = 1024,
-                       size: int = 24, rate: float = 0.3, seed: int = 5) -> np.ndarray:
-    """Log probability of every symbol between every two neighbours.
-
-    One hidden layer over the embeddings of both neighbours, trained by
-    stochastic gradient descent on positions drawn by their counts.
-    """
-    rng = np.random.default_rng(seed)
-    left, right, centre = cells // SYMBOLS ** 2, cells // SYMBOLS % SYMBOLS, cells % SYMBOLS
-    share = np.cumsum(counts / max(1, counts.sum()))
-    near = rng.normal(0, 0.5, (2, SYMBOLS, size))
-    hidden = rng.normal(0, (2 * size) ** -0.5, (2 * size, size))
-    out = np.zeros((size, SYMBOLS))
-    bias = np.log(np.bincount(centre, counts, SYMBOLS) + 1.0)
-    bias -= np.log(np.exp(bias).sum())
-
-    def forward(a: np.ndarray, b: np.ndarray):
-        x = np.hstack([near[0][a], near[1][b]])
-        h = np.tanh(x @ hidden)
-        z = h @ out + bias
-        z -= z.max(1, keepdims=True)
-        return x, h, z - np.log(np.exp(z).sum(1, keepdims=True))
-
-    one = np.eye(SYMBOLS)
-    for step in range(steps if len(cells) else 0):
-        at = np.minimum(np.searchsorted(share, rng.random(batch)), len(cells) - 1)
-        a, b, c = left[at], right[at], centre[at]
-        x, h, logp = forward(a, b)
-        error = (np.exp(logp) - one[c]) / batch
-        back = (error @ out.T) * (1 - h * h)
-        pull = back @ hidden.T
-        pace = rate * (1 - step / steps) * 3
-        out -= pace * h.T @ error
-        bias -= pace * error.sum(0)
-        hidden -= pace * x.T @ back
-        near[0] -= pace * one[a].T @ pull[:, :size]
-        near[1] -= pace * one[b].T @ pull[:, size:]
-    a, b = np.divmod(np.arange(SYMBOLS ** 2), SYMBOLS)
-    return forward(a, b)[2].astype(np.float32).ravel()
-
-
-def score_documents(docs: DataFrame, vocabulary: np.ndarray, log_probability: np.ndarray,
-                    rarity: np.ndarray) -> DataFrame:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, rng = WindowModel.new(bits), np.random.default_rng(7)
+        for batch in batches:
+            for slots, at, _ in model.places(batch.column(0)):
+                for _ in range(passes if len(at) else 0):
+                    model.learn(slots, at, rng)
+        met = np.flatnonzero(model.counts)
+        weighted = model.vectors[:, met] * model.counts[met][:, None].astype(np.float32)
+        yield pa.record_batch([pa.array(met), pa.array(model.counts[met]),
+                               *[pa.array(v) for side in weighted for v in np.ascontiguousarray(side.T)]],
+                              names=["slot", "n", *columns])
+
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // LEARNER_BYTES)
+    learnt = (docs.select("text").coalesce(tasks)
+              .mapInArrow(learn, ", ".join(["slot long", "n long", *[f"{c} float" for c in columns]]))
+              .groupBy("slot").agg(F.sum("n").alias("n"), *[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns])
+              .toArrow())  # one row per slot at most
+    model = WindowModel.new(bits)
+    slots = learnt["slot"].to_numpy()
+    model.counts[slots] = learnt["n"].to_numpy() // passes
+    for i, c in enumerate(columns):
+        model.vectors[i // SIZE, slots, i % SIZE] = learnt[c].to_numpy()
+    return model
+
+
+def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     """doc_id, words, log_likelihood and its mean per word for every whole text.
 
-    Texts that are null or have no words score 0 with a null mean.
+    Texts that are null or have no words score 0 with a null mean. Repeated
+    rows have a result each.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, totals = [], []
-            for s, bucket, bounds in symbols(batch.column(1), vocabulary):
-                each = np.where(s[1:-1] > 0, log_probability[_cells(s)] + rarity[bucket[1:-1]], 0)
-                total = np.r_[0, 0, np.cumsum(each), 0]  # total[i]: positions before i
-                total[-1] = total[-2]
-                words.append(np.diff(bounds) - 1)
-                totals.append(total[bounds[1:]] - total[bounds[:-1] + 1])
-            words = np.concatenate(words) if words else np.zeros(0, np.int64)
-            totals = np.concatenate(totals) if totals else np.zeros(0)
-            yield pa.record_batch([batch.column(0), pa.array(words.astype(np.int64)), pa.array(totals)],
-                                  names=["doc_id", "words", "log_likelihood"])
+            words, totals = [np.zeros(0, np.int64)], [np.zeros(0)]
+            for slots, at, bounds in model.places(batch.column(1)):
+                total = np.r_[0, np.cumsum(model.log_probabilities(slots, at))]
+                words.append(np.diff(bounds))
+                totals.append(total[bounds[1:]] - total[bounds[:-1]])
+            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(words).astype(np.int64)),
+                                   pa.array(np.concatenate(totals))], names=["doc_id", "words", "log_likelihood"])
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, words long, log_likelihood double")
@@ -175,20 +173,7 @@ def score_documents(docs: DataFrame, vocabulary: np.ndarray, log_probability: np
                              F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))
 
 
-def train_window_model(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary, log probabilities of symbols and of rare words' buckets, from all texts."""
-    vocabulary = frequent_words(docs)
-    # At most SYMBOLS ** 3 + BUCKETS rows.
-    counts = context_counts(docs, vocabulary).toArrow().sort_by("key")
-    keys, n = counts["key"].to_numpy(), counts["n"].to_numpy()
-    cells = np.searchsorted(keys, SYMBOLS ** 3)
-    rare = np.ones(BUCKETS)
-    rare[keys[cells:] - SYMBOLS ** 3] += n[cells:]
-    rarity = np.append(np.log(rare / rare.sum()), 0.0)
-    return vocabulary, fit_window_network(keys[:cells], n[:cells]), rarity
-
-
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the whole corpus."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return score_documents(docs, *train_window_model(docs))
+    return score_documents(docs, train_window_model(docs))
