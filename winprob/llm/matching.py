@@ -120,9 +120,13 @@ def _groups_apart(hubs: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def unsettled(hubs: DataFrame, roots: DataFrame) -> DataFrame:
-    """(id) of the owners whose group around a hub is not one component yet."""
+    """(id, outside) of the owners whose group around a hub is not one component yet.
+
+    outside is true for those that lie outside the largest component of such a
+    group. Of two owners of one group that are not joined yet, at least one does.
+    """
     placed, main = _groups_apart(hubs, roots)
-    return placed.join(main, "hub", "left_semi").select("id").distinct()
+    return placed.join(main, "hub").groupBy("id").agg(F.max(F.col("root") != F.col("main")).alias("outside"))
 
 
 def pairs_across(hubs: DataFrame, roots: DataFrame) -> DataFrame:
