@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from winprob.session import fresh_dir
 
-HELD_KEYS = 1 << 22    # keys a task holds before it passes them on
+HELD_KEYS = 1 << 21    # keys a task holds before it passes them on
 SMALL_GROUP = 32       # owners of one key that are all compared with each other
 HUBS = 4               # owners that a larger group is first compared with, by key
 PACKED = "cut int, keys binary, owners binary"
