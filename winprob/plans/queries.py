@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from winprob.functions.columns import season_of
 from winprob.ml.runs import best_run as _best_run
 from winprob.operators import analysis as A
-from winprob.operators import games
+from winprob.operators import games, strength
 from winprob.operators.drift import input_drift
 from winprob.operators.features import build_features
 from winprob.operators.feed import normalize_feed
@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 
 from winprob.ml import models
 from winprob.operators.training import train_test_split as _split_rows
-from winprob.plans import batch, feed, live, pregame, training
+from winprob.plans import batch, feed, live, points, pregame, review, training
 from winprob.session import fresh_dir, job_table, stream_path, table_path
 from winprob.sources.messages import decode_messages as _decode
 from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
@@ -72,6 +72,27 @@ def tendency_features_job(spark: SparkSession, data_dir: str, out_path: str | No
     return batch.write_table(rates, out_path or job_table(spark, data_dir, "tendencies"))
 
 
+def team_strength_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Elo ratings of both teams before each game of all seasons, stored as a table.
+
+    The table replaces that of an earlier run, at ``out_path`` if named.
+    """
+    results = games.game_results(batch.stacked_plays(spark, _plays(data_dir), _legacy(data_dir)))
+    return batch.write_table(strength.team_strength(results, fresh_dir(spark, "ratings")),
+                             out_path or job_table(spark, data_dir, "team_strength"))
+
+
+def enriched_features_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Feature rows with team ratings, recent play calling and weather, stored as a table.
+
+    The table replaces that of an earlier run, at ``out_path`` if named.
+    """
+    plays = read_plays(spark, _plays(data_dir))
+    rows = strength.enriched_features(build_features(plays), team_strength_job(spark, data_dir),
+                                      games.tendency_features(plays), strength.game_weather(plays))
+    return batch.write_table(rows, out_path or job_table(spark, data_dir, "enriched_features"))
+
+
 def possession_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that say whether the team with the ball goes on to win."""
     return batch.plays_labels(spark, _plays(data_dir), mode="possession")
@@ -189,6 +210,12 @@ def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.win_probability_added(A.with_fixed_scores(steps))
 
 
+def expected_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next score is worth to the team with the ball, and the points each play added."""
+    steps = games.plays_in_order(batch.plays_features(spark, _plays(data_dir)))
+    return points.expected_points_job(steps, fresh_dir(spark, "runs"))
+
+
 def train_serve_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the inputs of live scoring differ from the training rows, input by input."""
     sources = {"messages": build_features(decode_messages(spark, data_dir)),
@@ -383,6 +410,16 @@ def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_streams.read_scored_feed(spark, f"{work}/out")
 
 
+def restate_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed plays that were corrected after their prediction, scored again."""
+    return review.restated_predictions(score_feed_stream(spark, data_dir), _snapshots(spark, data_dir))
+
+
+def live_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, how well the feed's predictions agree with the final scores."""
+    return review.live_accuracy(score_feed_stream(spark, data_dir), _snapshots(spark, data_dir))
+
+
 # ------------------------------------------------------------------ models
 
 
@@ -468,6 +505,12 @@ def forest_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.forest_search_job(spark, _plays(data_dir), fresh_dir(spark, "runs"))
 
 
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the newest season; the new model goes into service only if it predicts better."""
+    split = batch.plays_split(spark, _plays(data_dir), by=["game_id"])
+    return training.model_promotion_job(split, fresh_dir(spark, "runs"))
+
+
 def pregame_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in every game before kickoff, from both teams' recent form."""
     return pregame.pregame_model_job(read_plays(spark, _plays(data_dir)), fresh_dir(spark, "runs"))
