@@ -9,6 +9,7 @@ is distributed and a saved model reloads anywhere for batch or stream scoring.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from pyspark.ml.classification import (MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_DEPTH = 10
 FOREST_BINS = 64
+BOOSTED_TREES = 20
+BOOSTED_DEPTH = 5
 NET_LAYERS = (32, 16)
 NET_PASSES = 30
 NET_BATCH = 512
@@ -41,12 +44,13 @@ def _categorical_inputs(df: DataFrame) -> DataFrame:
     return df.withColumn("_is_home_cat", F.col("posteam_is_home").cast("string"))
 
 
-def encoder_stages(output: str = "features") -> list:
+def encoder_stages(output: str = "features", extra: Sequence[str] = ()) -> list:
     """Stages that turn feature rows into one numeric vector.
 
     The 11 numeric inputs in model order, then one slot per category seen in
     training rows, ascending (``false`` before ``true``; locations by code
     point). A category absent from training rows encodes as all zeros.
+    Further numeric columns, without nulls, may follow as ``extra``.
     """
     indexer = StringIndexer(inputCols=["_is_home_cat", "location"],
                             outputCols=["_is_home_idx", "_location_idx"],
@@ -54,7 +58,7 @@ def encoder_stages(output: str = "features") -> list:
     onehot = OneHotEncoder(inputCols=["_is_home_idx", "_location_idx"],
                            outputCols=["_is_home_vec", "_location_vec"], dropLast=True)
     assembler = VectorAssembler(
-        inputCols=[*NUMERIC_FEATURES, "_is_home_vec", "_location_vec"], outputCol=output)
+        inputCols=[*NUMERIC_FEATURES, "_is_home_vec", "_location_vec", *extra], outputCol=output)
     return [indexer, onehot, assembler]
 
 
@@ -122,7 +126,7 @@ class WinModel:
 
 def fit_forest(train: DataFrame, label: str = "win", num_trees: int = FOREST_TREES,
                seed: int = FOREST_SEED, max_depth: int = FOREST_DEPTH,
-               max_bins: int = FOREST_BINS) -> WinModel:
+               max_bins: int = FOREST_BINS, extra: Sequence[str] = ()) -> WinModel:
     """Random-forest regressor of the win label on the encoded features.
 
     Every split considers all features; trees are bootstrapped with the seed.
@@ -130,14 +134,31 @@ def fit_forest(train: DataFrame, label: str = "win", num_trees: int = FOREST_TRE
     do not re-route every row from the root; with the depth capped, their
     lineage stays short and needs no checkpoint.
     """
+    return _fit_trees(train, extra, RandomForestRegressor(
+        labelCol=label, featuresCol="features", numTrees=num_trees, seed=seed,
+        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
+        cacheNodeIds=True, checkpointInterval=-1))
+
+
+def fit_boosted_trees(train: DataFrame, label: str = "win", num_trees: int = BOOSTED_TREES, seed: int = FOREST_SEED,
+                      max_depth: int = BOOSTED_DEPTH, max_bins: int = FOREST_BINS, extra: Sequence[str] = ()) -> WinModel:
+    """Small trees fitted one after another, each on what the earlier ones leave open."""
+    return _fit_trees(train, extra, GBTRegressor(
+        labelCol=label, featuresCol="features", maxIter=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
+        cacheNodeIds=True, checkpointInterval=-1))
+
+
+def fit_mean(train: DataFrame, label: str = "win") -> WinModel:
+    """The mean of the training labels for every play: a tree without a split."""
+    return _fit_trees(train, (), DecisionTreeRegressor(labelCol=label, featuresCol="features", maxDepth=0))
+
+
+def _fit_trees(train: DataFrame, extra: Sequence[str],
+               trees: DecisionTreeRegressor | RandomForestRegressor | GBTRegressor) -> WinModel:
     rows = stable_layout(_categorical_inputs(_train_rows(train))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        forest = RandomForestRegressor(
-            labelCol=label, featuresCol="features", numTrees=num_trees, seed=seed,
-            maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
-            cacheNodeIds=True, checkpointInterval=-1)
-        model = Pipeline(stages=[*encoder_stages(), forest]).fit(rows)
+        model = Pipeline(stages=[*encoder_stages(extra=extra), trees]).fit(rows)
     finally:
         rows.unpersist()
     return WinModel(model, "forest")
@@ -159,7 +180,8 @@ def _binary_rows(df: DataFrame, label: str) -> DataFrame:
 
 def fit_net(train: DataFrame, label: str = "win", passes: int = NET_PASSES,
             hidden: tuple[int, ...] = NET_LAYERS, seed: int = FOREST_SEED,
-            validation_share: float = VALIDATION_SHARE, block_size: int = NET_BATCH) -> WinModel:
+            validation_share: float = VALIDATION_SHARE, block_size: int = NET_BATCH,
+            extra: Sequence[str] = ()) -> WinModel:
     """Feed-forward network (sigmoid hidden layers, softmax output).
 
     Inputs are one-hot encoded and standardised. A hash-chosen share of the
@@ -172,7 +194,7 @@ def fit_net(train: DataFrame, label: str = "win", passes: int = NET_PASSES,
     fit_rows = stable_layout(_binary_rows(_categorical_inputs(rows.filter(~F.col("_is_val"))),
                                           label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prep = Pipeline(stages=[*encoder_stages("_raw"),
+        prep = Pipeline(stages=[*encoder_stages("_raw", extra),
                                 StandardScaler(inputCol="_raw", outputCol="features",
                                                withMean=True, withStd=True)]).fit(fit_rows)
         prepared = prep.transform(fit_rows).select("features", "_label").persist(

@@ -28,7 +28,8 @@ from pyspark.ml.functions import vector_to_array
 
 from winprob.ml import models
 from winprob.operators.training import train_test_split as _split_rows
-from winprob.plans import batch, feed, live, points, pregame, review, training
+from winprob.operators.training import training_set as _labelled
+from winprob.plans import batch, comparison, feed, live, points, pregame, review, training
 from winprob.session import fresh_dir, job_table, stream_path, table_path
 from winprob.sources.messages import decode_messages as _decode
 from winprob.sources.messages import encode_messages, publish_messages, read_play_stream
@@ -505,6 +506,12 @@ def forest_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.forest_search_job(spark, _plays(data_dir), fresh_dir(spark, "runs"))
 
 
+def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of model predicts unseen games best, with and without the enriched features."""
+    rows = _labelled(enriched_features_job(spark, data_dir), batch.plays_labels(spark, _plays(data_dir)))
+    return comparison.model_comparison_job(_split_rows(rows, by=["game_id"]), fresh_dir(spark, "runs"))
+
+
 def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the newest season; the new model goes into service only if it predicts better."""
     split = batch.plays_split(spark, _plays(data_dir), by=["game_id"])
