@@ -92,6 +92,13 @@ def test_linked_documents_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), root[d]) for d in sets}
 
 
+def test_frequent_windows_are_counted_over_all_documents(spark):
+    # Made-up texts of one window each: 40 of them occur in 45 of 10,000 documents, all others once.
+    word = F.when(F.col("id") < 1800, F.floor(F.col("id") / 45)).otherwise(F.col("id"))
+    docs = spark.range(0, 10_000, 1, 1).select(F.col("id").alias("doc_id"), F.format_string("w%d of these five words", word).alias("text"))
+    assert len(set_join.frequent_windows(docs)) == 40
+
+
 def test_variants_of_one_text_are_linked_like_brute_force(spark):
     # Several hundred made-up variants of one text: most near it, others only near one another.
     rng = random.Random(8)

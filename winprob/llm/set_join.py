@@ -36,9 +36,9 @@ from winprob.session import fresh_dir, table_path
 WINDOW = 5
 SHARE = (75, 100)        # least intersection over union
 NEIGHBOURHOODS = 64      # sets below this size also show segments with a window left out
-SAMPLE_ROWS = 2000       # documents that frequent windows are looked for in
+FREQUENT_SHARE = (1, 250)  # share of a run of documents that makes a window frequent
 COUNTS = 128             # least buckets of the counts that each set is first compared by
-FREQUENT = 8             # documents of the sample that make a window frequent
+FREQUENT = 8             # least documents that make a window frequent
 SLOT_BITS = 20           # of the table of window counts that tells rare windows from common ones
 
 HASH_BITS = np.uint64(48)  # of a window; the bits above name the text while many are sorted at once
@@ -178,22 +178,32 @@ def _among(windows: np.ndarray, known: np.ndarray) -> np.ndarray:
     return out
 
 
-def frequent_windows(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Windows that many documents of a bounded sample have.
+def frequent_windows(docs: DataFrame) -> np.ndarray:
+    """Windows that a fair share of some run of documents has; every document is counted.
 
-    The sample only decides which segments are looked up, never which
-    documents are linked.
+    A window with that share of all documents has it in one of the runs at
+    least, so none is missed if runs have 2,000 documents or more. They only
+    decide which segments are looked up, never which documents are linked.
     """
-    share = min(1.0, rows / max(1, docs.count()))
+    part, whole = FREQUENT_SHARE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [s.windows for batch in batches for s in window_sets(batch.column(0))]
-        keys, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["w", "n"])
+        held, texts, size = [], 0, 0
 
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    found = (chosen.select("text").mapInArrow(count, "w long, n long").groupBy("w").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= FREQUENT).select("w").toArrow())
+        def frequent() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
+            return pa.record_batch([pa.array(keys[(n >= FREQUENT) & (whole * n >= part * texts)].view(np.int64))], names=["w"])
+
+        for batch in batches:
+            for sets in window_sets(batch.column(0)):
+                held.append(sets.windows)
+                texts, size = texts + len(sets.sizes), size + len(sets.windows)
+                if size >= HELD_KEYS:
+                    yield frequent()
+                    held, texts, size = [], 0, 0
+        yield frequent()
+
+    found = docs.select("text").mapInArrow(count, "w long").distinct().toArrow()
     return np.sort(found["w"].to_numpy().view(np.uint64))
 
 
