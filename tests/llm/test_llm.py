@@ -99,6 +99,15 @@ def test_frequent_windows_are_counted_over_all_documents(spark):
     assert len(set_join.frequent_windows(docs)) == 40
 
 
+def test_differing_texts_under_one_id_all_stay(spark):
+    # Made-up rows: id 1 stands for two unlike texts, one of them twice.
+    rows = [(1, "the first text has these seven words"), (1, "quite another text without anything in common")]
+    docs = spark.createDataFrame([*rows, rows[0], (2, rows[0][1])], "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("web")})
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(rows)
+
+
 def test_variants_of_one_text_are_linked_like_brute_force(spark):
     # Several hundred made-up variants of one text: most near it, others only near one another.
     rng = random.Random(8)
