@@ -52,6 +52,17 @@ def test_forest_predictions_are_probabilities_and_repeatable(spark, split):
     assert m["n"] == split.filter("is_test").count()
 
 
+def test_layout_of_training_rows_ignores_the_shuffle_setting(spark, split):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        rows = models.stable_layout(split)
+        assert rows.rdd.getNumPartitions() == models.FIT_TASKS
+        assert rows.count() == split.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_network_beats_a_constant_and_reports_every_pass(spark, split):
     model = models.fit_net(split)
     assert [h["pass"] for h in model.history] == list(range(1, models.NET_PASSES + 1))
