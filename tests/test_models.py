@@ -13,7 +13,7 @@ from winprob.ml import models
 from winprob.ml.runs import best_run
 from winprob.operators.metrics import evaluation_metrics
 from winprob.plans import batch, training
-from winprob.schemas import RUNS_SCHEMA
+from winprob.schemas import NUMERIC_FEATURES, RUNS_SCHEMA
 from winprob.session import table_path
 from tests.conftest import data_dir, normalized
 
@@ -63,6 +63,22 @@ def test_layout_of_training_rows_ignores_the_shuffle_setting(spark, split):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_trees_are_fitted_on_rows_laid_out_by_their_main_splits(spark, monkeypatch):
+    # Made-up plays whose play order says nothing about the score.
+    plays = spark.range(600).select(
+        F.lit("g").alias("game_id"), F.col("id").alias("play_id"), (F.col("id") % 2 == 0).alias("posteam_is_home"),
+        (F.col("id") * 7 % 31).cast("double").alias("score_diff"), (F.col("id") * 11 % 97).cast("int").alias("time_seconds_total"),
+        *[F.lit(1.0).alias(c) for c in NUMERIC_FEATURES if c not in ("score_diff", "time_seconds_total")],
+        F.lit("Home").alias("location"), (F.col("id") % 2).cast("double").alias("win"))
+    fitted_on = []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: fitted_on.append(
+        rows.select(F.spark_partition_id(), "posteam_is_home", "score_diff", "time_seconds_total").collect()) or fit(self, rows))
+    models.fit_forest(plays, num_trees=2, max_depth=2)
+    assert len(fitted_on[0]) == 600
+    assert fitted_on[0] == sorted(fitted_on[0])
+
+
 def test_network_beats_a_constant_and_reports_every_pass(spark, split):
     model = models.fit_net(split)
     assert [h["pass"] for h in model.history] == list(range(1, models.NET_PASSES + 1))
